@@ -275,3 +275,61 @@ def session_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fleet_daily_distance(_tables(spark, data_dir).fact)
+
+
+# layer jobs over the stored bronze (the ``pings`` table), writing to a fresh
+# folder under the session's shared checkpoint root
+
+
+def _store(spark: SparkSession, name: str):
+    from voltaic.plans.layers import TableStore
+    from voltaic.runtime import scratch_dir
+
+    return TableStore(spark, scratch_dir(spark, name))
+
+
+def quality_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltaic.plans import layers
+
+    t = _tables(spark, data_dir)
+    return layers.quality_layer(_store(spark, "quality"), t.rules, bronze=t.bronze)
+
+
+def sessionize_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltaic.plans import layers
+
+    return layers.sessionize_layer(_store(spark, "sessions"), bronze=_pings(spark, data_dir))
+
+
+def battery_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltaic.plans import layers
+
+    t = _tables(spark, data_dir)
+    store = _store(spark, "energy")
+    layers.sessionize_layer(store, bronze=t.bronze)
+    return layers.battery_gold_layer(store, t.vehicles)
+
+
+def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltaic.plans import layers
+
+    t = _tables(spark, data_dir)
+    store = _store(spark, "export")
+    layers.quality_layer(store, t.rules, bronze=t.bronze)
+    layers.sessionize_layer(store, bronze=t.bronze)
+    layers.battery_gold_layer(store, t.vehicles)
+    return layers.serving_export(store, t.vehicles)
+
+
+def restart_from_stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun the quality layer alone from the stored bronze (the ``pings`` table)."""
+    from voltaic.plans.jobs import rerun_layer
+
+    t = _tables(spark, data_dir)
+    return rerun_layer(_store(spark, "restart"), "quality", t.vehicles, t.rules, bronze=t.bronze)
+
+
+def chart_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltaic.plans.jobs import chart_data_refresh as refresh
+
+    return refresh(_store(spark, "charts"), _tables(spark, data_dir))
