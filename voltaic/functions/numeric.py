@@ -26,3 +26,12 @@ def round_half_away(col: Column | str, digits: int) -> Column:
 def safe_pct(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` as a double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator.cast("double") * F.lit(100.0), denominator.cast("double"))
+
+
+def sql_round(expr: str, digits: int) -> str:
+    """SQL text rounding ``expr`` half away from zero on the double ``expr * 10^digits``.
+
+    Used by the reference SQL of the queries; the ``+ 0.0`` turns a negative
+    zero into zero.
+    """
+    return f"(round(({expr}) * 1e{digits}) / 1e{digits} + 0.0)"

@@ -175,3 +175,28 @@ def late_deliveries(lines: DataFrame, bronze: DataFrame) -> DataFrame:
             ((F.col("delivery_no") > 1) | F.col("_stored").isNotNull()).alias("redelivery"),
         )
     )
+
+
+# Reference SQL over the stored tables, as independent tests of the operators.
+
+INGEST_SUMMARY_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT source_file) AS n_files,
+  count(*) - count(DISTINCT (veh_id, trip, ts_ms)) AS n_dup_keys
+FROM pings
+"""
+
+WEEKLY_VOLUME_SQL = """
+SELECT source_file, count(*) AS pings,
+  TRY_CAST(try_strptime(regexp_extract(source_file, '([0-9]{6})_week', 1), '%y%m%d') AS DATE) AS week
+FROM pings GROUP BY source_file ORDER BY week NULLS LAST, source_file
+"""
+
+UNKNOWN_VEHICLE_PINGS_SQL = """
+WITH known AS (SELECT DISTINCT veh_id FROM fleet_ice_hev UNION SELECT DISTINCT veh_id FROM fleet_phev_ev)
+SELECT p.source_file,
+  count(*) FILTER (WHERE p.veh_id IS NOT NULL AND k.veh_id IS NULL) AS n_unknown_rows,
+  count(DISTINCT p.veh_id) FILTER (WHERE p.veh_id IS NOT NULL AND k.veh_id IS NULL) AS n_unknown_vehicles,
+  count(*) FILTER (WHERE p.veh_id IS NULL) AS n_null_vehicle_rows
+FROM pings p LEFT JOIN known k ON p.veh_id = k.veh_id
+GROUP BY p.source_file
+"""

@@ -31,3 +31,14 @@ def vehicle_dimension(ice_hev: DataFrame, phev_ev: DataFrame) -> DataFrame:
 def battery_vehicles(vehicles: DataFrame) -> DataFrame:
     """Dimension rows of plug-in hybrid and electric vehicles."""
     return vehicles.filter(F.col("engine_type").isin("PHEV", "EV") & F.col("veh_id").isNotNull())
+
+
+# Reference SQL for the stacked dimension over the two workbook tables.
+VEHICLE_DIMENSION_SQL = """
+SELECT CAST(veh_id AS BIGINT) AS veh_id, vehicle_type AS engine_type, vehicle_class,
+       TRY_CAST(trim(generalized_weight) AS DOUBLE) AS weight
+FROM fleet_ice_hev
+UNION ALL
+SELECT CAST(veh_id AS BIGINT), engine_type, vehicle_class, TRY_CAST(trim(generalized_weight) AS DOUBLE)
+FROM fleet_phev_ev
+"""
