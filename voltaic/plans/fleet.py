@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import energy, quality, reports, serving, sessions
+from voltaic.runtime import checkpoint_root
 from voltaic.schema import EFFICIENCY_COLUMNS
 from voltaic.sources.rules import RangeRule, load_rules
 from voltaic.sources.tables import read_table
@@ -72,9 +73,21 @@ class FleetTables:
     def silver(self) -> DataFrame:
         return sessions.silver_pings(self.bronze, self.gap_ms)
 
+    @cached_property
+    def shared_silver(self) -> DataFrame:
+        """Silver computed once and checkpointed for plans that read it in several branches.
+
+        Each branch prunes columns differently, so without this Spark would
+        shuffle the pings once per branch. The checkpoint lands in the shared
+        checkpoint folder and keeps the trip partitioning, so later windows
+        and aggregates on the trip need no further exchange.
+        """
+        checkpoint_root(self.spark)
+        return self.silver.checkpoint(eager=True)
+
     @cached_property
     def summary(self) -> DataFrame:
-        return sessions.session_summary(self.silver)
+        return sessions.session_summary(self.shared_silver)
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -83,7 +96,7 @@ class FleetTables:
     # energy layer
     @cached_property
     def battery(self) -> DataFrame:
-        return energy.battery_pings(self.silver, self.vehicles)
+        return energy.battery_pings(self.shared_silver, self.vehicles)
 
     @cached_property
     def efficiency_with_trip(self) -> DataFrame:
@@ -99,7 +112,7 @@ class FleetTables:
 
     @cached_property
     def hvac(self) -> DataFrame:
-        return energy.hvac_by_temp(self.silver, self.vehicles)
+        return energy.hvac_by_temp(self.shared_silver, self.vehicles)
 
     @cached_property
     def by_drivetrain(self) -> DataFrame:

@@ -152,15 +152,15 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_path_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.session_path_distance(_tables(spark, data_dir).silver)
+    return sessions.session_path_distance(_tables(spark, data_dir).shared_silver)
 
 
 def moving_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.moving_idle_time(_tables(spark, data_dir).silver)
+    return sessions.moving_idle_time(_tables(spark, data_dir).shared_silver)
 
 
 def session_soc_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.session_soc_endpoints(_tables(spark, data_dir).silver)
+    return sessions.session_soc_endpoints(_tables(spark, data_dir).shared_silver)
 
 
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def showcase_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discharge_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return reports.discharge_curve(t.silver, t.showcase())
+    return reports.discharge_curve(t.shared_silver, t.showcase())
 
 
 def position_sample(spark: SparkSession, data_dir: str) -> DataFrame:
