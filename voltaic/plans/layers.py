@@ -49,9 +49,10 @@ class TableStore:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
+        """Whether the table's folder exists (tables written per partition carry no root marker)."""
         jvm = self.spark.sparkContext._jvm
         jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), "_SUCCESS"))
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
 
     def read(self, name: str) -> DataFrame:
