@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.schema import DATA_COLUMNS, NATURAL_KEY
+from voltaic.sources.vehicles import VEHICLE_DIMENSION_SQL
 
 WEEK_IN_NAME = r"([0-9]{6})_week"
 # log2 of the HyperLogLog register count: 2^16 registers, about 0.4% relative error.
@@ -200,3 +201,40 @@ SELECT p.source_file,
 FROM pings p LEFT JOIN known k ON p.veh_id = k.veh_id
 GROUP BY p.source_file
 """
+
+FLEET_MIX_SQL = f"""
+SELECT engine_type, count(*) AS n FROM ({VEHICLE_DIMENSION_SQL}) GROUP BY engine_type ORDER BY n DESC
+"""
+
+DUPLICATE_VEHICLE_ENTRIES_SQL = f"""
+SELECT veh_id, count(*) AS n_entries,
+  coalesce(list_sort(list_distinct(list(engine_type) FILTER (WHERE engine_type IS NOT NULL))), []) AS engine_types,
+  len(coalesce(list_distinct(list(engine_type) FILTER (WHERE engine_type IS NOT NULL)), [])) > 1 AS conflicting
+FROM ({VEHICLE_DIMENSION_SQL}) GROUP BY veh_id HAVING count(*) >= 2
+"""
+
+_PAYLOAD = ", ".join(c for c in DATA_COLUMNS if c not in NATURAL_KEY)
+
+CROSS_FILE_DUPLICATES_SQL = f"""
+SELECT veh_id, trip, ts_ms, count(*) AS n_rows, count(DISTINCT source_file) AS n_files,
+  arg_min(source_file, load_seq) AS first_file,
+  count(DISTINCT ({_PAYLOAD})) > 1 AS payload_differs
+FROM pings GROUP BY veh_id, trip, ts_ms HAVING count(DISTINCT source_file) >= 2
+"""
+
+LATE_DELIVERIES_SQL = """
+WITH d AS (
+  SELECT source_path, any_value(source_file) AS source_file, max(received_at) AS received_at
+  FROM ping_lines GROUP BY source_path
+), w AS (
+  SELECT *, TRY_CAST(try_strptime(regexp_extract(source_file, '([0-9]{6})_week', 1), '%y%m%d') AS DATE) AS week_start
+  FROM d
+)
+SELECT source_path, source_file, week_start, received_at,
+  (epoch_us(received_at) / 1e6 - (CAST(week_start - DATE '1970-01-01' AS BIGINT) + 7) * 86400.0) / 3600.0
+    AS hours_after_week,
+  CAST(row_number() OVER (PARTITION BY source_file ORDER BY received_at, source_path) AS INTEGER) AS delivery_no,
+  row_number() OVER (PARTITION BY source_file ORDER BY received_at, source_path) > 1
+    OR source_file IN (SELECT source_file FROM pings) AS redelivery
+FROM w
+"""

@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.functions.numeric import round_half_away
+from voltaic.functions.numeric import sql_round as _r
+from voltaic.operators.energy import EFFICIENCY_BY_TEMP_SQL, HVAC_BY_TEMP_SQL, SESSION_EFFICIENCY_SQL
+from voltaic.operators.quality import NULL_RATE_CHECKS_SQL, RANGE_VIOLATION_CHECKS_SQL
+from voltaic.operators.serving import SESSION_FACT_SQL
+from voltaic.operators.sessions import SESSION_SUMMARY_SQL, SILVER_PINGS_SQL, TRIP_VALIDATION_SQL
 from voltaic.schema import DATA_COLUMNS
 
 
@@ -184,3 +189,71 @@ def fleet_daily_distance(fact: DataFrame) -> DataFrame:
             F.sum("duration_s").alias("duration_s"),
         )
     )
+
+
+# Reference SQL over the stored tables, as independent tests of the chart datasets.
+
+TOP_NULL_COLUMNS_SQL = f"""
+SELECT check_name, {_r("avg(flagged_pct)", 1)} AS pct FROM ({NULL_RATE_CHECKS_SQL})
+GROUP BY check_name ORDER BY pct DESC, check_name LIMIT 12
+"""
+
+VIOLATION_RANKING_SQL = f"""
+SELECT check_name, avg(flagged_pct) AS pct FROM ({RANGE_VIOLATION_CHECKS_SQL})
+GROUP BY check_name ORDER BY pct DESC NULLS LAST, check_name
+"""
+
+NULL_RATE_MATRIX_SQL = f"""
+SELECT source_file, {", ".join(f"max(flagged_pct) FILTER (WHERE check_name = '{c}') AS {c}" for c in DATA_COLUMNS)}
+FROM ({NULL_RATE_CHECKS_SQL}) GROUP BY source_file ORDER BY source_file
+"""
+
+SESSIONS_PER_TRIP_SQL = f"""
+SELECT least(n_sessions, 5) AS sessions_per_trip, count(*) AS n FROM ({TRIP_VALIDATION_SQL})
+GROUP BY 1 ORDER BY 1
+"""
+
+DURATION_HISTOGRAM_SQL = f"""
+WITH taken AS (SELECT duration_s / 60.0e0 AS m FROM ({SESSION_SUMMARY_SQL}) WHERE duration_s BETWEEN 0 AND 7200),
+b AS (SELECT min(m) AS lo_all, max(m) AS hi_all FROM taken),
+bins AS (
+  SELECT CAST(k AS INTEGER) AS bin, lo_all, hi_all FROM b,
+    range(1, CASE WHEN hi_all = lo_all THEN 2 ELSE 41 END) t(k)
+  WHERE lo_all IS NOT NULL
+), counted AS (
+  SELECT CASE WHEN hi_all = lo_all THEN 1
+              ELSE least(CAST(floor((m - lo_all) / ((hi_all - lo_all) / 40.0e0)) AS INTEGER) + 1, 40) END AS bin,
+         count(*) AS n
+  FROM taken, b GROUP BY 1
+)
+SELECT bins.bin,
+  CASE WHEN hi_all = lo_all THEN lo_all ELSE lo_all + (bins.bin - 1) * ((hi_all - lo_all) / 40.0e0) END AS lo,
+  CASE WHEN hi_all = lo_all THEN lo_all WHEN bins.bin = 40 THEN hi_all
+       ELSE lo_all + bins.bin * ((hi_all - lo_all) / 40.0e0) END AS hi,
+  coalesce(counted.n, 0) AS n
+FROM bins LEFT JOIN counted ON counted.bin = bins.bin ORDER BY bins.bin
+"""
+
+EFFICIENCY_VS_HEATER_SQL = f"""
+SELECT coalesce(e.temp_band, h.temp_band) AS temp_band, e.avg_soc_pct_per_km, h.avg_heater_kw
+FROM ({EFFICIENCY_BY_TEMP_SQL}) e FULL OUTER JOIN ({HVAC_BY_TEMP_SQL}) h ON e.temp_band = h.temp_band
+ORDER BY 1
+"""
+
+SHOWCASE_SESSION_SQL = f"""
+SELECT s.session_key FROM ({SESSION_SUMMARY_SQL}) s JOIN ({SESSION_EFFICIENCY_SQL}) e ON e.session_key = s.session_key
+WHERE e.engine_type = 'EV' AND s.distance_km > 5 AND e.soc_drop_pct > 8 AND s.n_pings > 200
+ORDER BY s.n_pings DESC, s.session_key LIMIT 1
+"""
+
+DISCHARGE_CURVE_SQL = f"""
+SELECT ts_ms / 60000.0e0 AS minutes, hv_soc_pct FROM ({SILVER_PINGS_SQL})
+WHERE session_key IN ({SHOWCASE_SESSION_SQL}) AND hv_soc_pct IS NOT NULL
+ORDER BY ts_ms NULLS LAST, load_seq
+"""
+
+FLEET_DAILY_DISTANCE_SQL = f"""
+SELECT CAST(floor(start_day) AS BIGINT) AS day, engine_type, count(*) AS n_rows, sum(distance_km) AS distance_km,
+  sum(moving_s) AS moving_s, sum(duration_s) AS duration_s
+FROM ({SESSION_FACT_SQL}) WHERE start_day IS NOT NULL GROUP BY 1, 2
+"""

@@ -58,3 +58,15 @@ def rules_validation(rules: DataFrame) -> DataFrame:
         verdict.alias("verdict"),
         F.count(F.lit(1)).over(w).cast("bigint").alias("n_same_column"),
     )
+
+
+# Reference SQL over the ``dq_rules`` table, as an independent test.
+RULES_VALIDATION_SQL = f"""
+SELECT column_name, min_value, max_value,
+  CASE WHEN column_name IS NULL OR column_name NOT IN ({", ".join(repr(c) for c in DOUBLE_COLUMNS)}) THEN 'unknown_column'
+       WHEN min_value IS NULL AND max_value IS NULL THEN 'no_bounds'
+       WHEN min_value > max_value THEN 'inverted'
+       ELSE 'ok' END AS verdict,
+  count(*) OVER (PARTITION BY column_name) AS n_same_column
+FROM dq_rules
+"""
