@@ -83,7 +83,7 @@ class FleetTables:
         and aggregates on the trip need no further exchange.
         """
         checkpoint_root(self.spark)
-        return self.silver.checkpoint(eager=True)
+        return sessions.silver_pings(self.bronze, self.gap_ms, keep_chunks=True).checkpoint(eager=True)
 
     @cached_property
     def summary(self) -> DataFrame:
