@@ -24,3 +24,13 @@ def test_silver_and_summary_with_small_chunks(spark, tables_dir, chunk_ms):
     assert diff_rows(summary, con, sessions.SESSION_SUMMARY_SQL) is None
     gaps = sessions.session_gap_sensitivity(pings, chunk_ms=chunk_ms)
     assert diff_rows(gaps, con, sessions.SESSION_GAP_SENSITIVITY_SQL) is None
+
+
+@pytest.mark.parametrize("chunk", [7, 1000])
+def test_load_order_checks_with_small_chunks(spark, tables_dir, chunk):
+    from voltaic.operators import quality
+
+    con = duck_connection(tables_dir)
+    pings = read_table(spark, tables_dir, "pings")
+    assert diff_rows(quality.null_runs(pings, chunk), con, quality.NULL_RUNS_SQL) is None
+    assert diff_rows(quality.out_of_order_checks(pings, chunk), con, quality.OUT_OF_ORDER_CHECKS_SQL) is None

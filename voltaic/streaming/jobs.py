@@ -95,9 +95,8 @@ def file_quality_stream(
         return quality.scorecard_from_counts(counts, dropout, rules).select(*SCORECARD_COLUMNS)
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        flagged = quality.flag_pings(rows)
-        counts = quality.file_counts(flagged, rules, extra_keys=["veh_id", "trip"])
-        parts = quality.dropout_parts(quality.null_runs_from_flags(flagged), extra_keys=["veh_id", "trip"])
+        counts = quality.file_counts(rows, rules, extra_keys=["veh_id", "trip"])
+        parts = quality.dropout_parts(quality.null_runs(rows), extra_keys=["veh_id", "trip"])
         counts_log.write(counts, batch, batch_id)
         drop_log.write(parts, batch, batch_id)
         finalize().write.mode("overwrite").parquet(card_path)
