@@ -1,4 +1,4 @@
-"""Session results do not change when trips are cut into many small chunks."""
+"""Ordered-scan results do not change when groups are cut into many small chunks, or not at all."""
 
 import os
 
@@ -14,7 +14,7 @@ def tables_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-@pytest.mark.parametrize("chunk_ms", [997, 20_000])
+@pytest.mark.parametrize("chunk_ms", [None, 997, 20_000])
 def test_silver_and_summary_with_small_chunks(spark, tables_dir, chunk_ms):
     con = duck_connection(tables_dir)
     pings = read_table(spark, tables_dir, "pings")
@@ -26,7 +26,7 @@ def test_silver_and_summary_with_small_chunks(spark, tables_dir, chunk_ms):
     assert diff_rows(gaps, con, sessions.SESSION_GAP_SENSITIVITY_SQL) is None
 
 
-@pytest.mark.parametrize("chunk", [7, 1000])
+@pytest.mark.parametrize("chunk", [None, 7, 1000])
 def test_load_order_checks_with_small_chunks(spark, tables_dir, chunk):
     from voltaic.operators import quality
 

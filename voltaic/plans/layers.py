@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from voltaic.operators import energy, quality, serving, sessions
 from voltaic.operators.ingest import ingest_summary
+from voltaic.plans.fleet import choose_chunks
 from voltaic.schema import EFFICIENCY_COLUMNS
 from voltaic.sources.landing import Landed
 from voltaic.sources.rules import RangeRule
@@ -84,7 +85,7 @@ def quality_layer(store: TableStore, rules: list[RangeRule], bronze: DataFrame |
     ``bronze`` defaults to the stored bronze table.
     """
     bronze = _stored_bronze(store) if bronze is None else bronze
-    q = quality.QualityResult(bronze, rules)
+    q = quality.QualityResult(bronze, rules, choose_chunks(bronze)[1])
     counts = store.write("dq_counts", q.counts)
     store.write("dq_structural", quality_structural(counts))
     dropout = store.write("dq_dropout", q.dropout)
@@ -109,8 +110,9 @@ def sessionize_layer(
 ) -> DataFrame:
     """Silver pings, the session summary, trip validation and the split headline."""
     bronze = _stored_bronze(store) if bronze is None else bronze
-    silver = store.write("silver", sessions.silver_pings(bronze, gap_ms))
-    summary = store.write("silver_sessions", sessions.session_summary(silver))
+    time_chunk = choose_chunks(bronze)[0]
+    silver = store.write("silver", sessions.silver_pings(bronze, gap_ms, time_chunk))
+    summary = store.write("silver_sessions", sessions.session_summary(silver, time_chunk))
     validation = store.write("silver_trip_validation", sessions.trip_validation(summary))
     store.write("split_summary", sessions.split_summary(validation))
     return summary

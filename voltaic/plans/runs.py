@@ -87,15 +87,18 @@ def duplicate_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.out_of_order_checks(_pings(spark, data_dir))
+    t = _tables(spark, data_dir)
+    return quality.out_of_order_checks(t.bronze, t.load_chunk)
 
 
 def null_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_runs(_pings(spark, data_dir))
+    t = _tables(spark, data_dir)
+    return quality.null_runs(t.bronze, t.load_chunk)
 
 
 def dropout_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dropout_stats(_pings(spark, data_dir))
+    t = _tables(spark, data_dir)
+    return quality.dropout_stats(t.bronze, t.load_chunk)
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,15 +155,15 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_path_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.session_path_distance(_tables(spark, data_dir).shared_silver)
+    return sessions.session_path_distance(_tables(spark, data_dir).summary)
 
 
 def moving_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.moving_idle_time(_tables(spark, data_dir).shared_silver)
+    return sessions.moving_idle_time(_tables(spark, data_dir).summary)
 
 
 def session_soc_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.session_soc_endpoints(_tables(spark, data_dir).shared_silver)
+    return sessions.session_soc_endpoints(_tables(spark, data_dir).summary)
 
 
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +179,8 @@ def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.session_gap_sensitivity(_pings(spark, data_dir))
+    t = _tables(spark, data_dir)
+    return sessions.session_gap_sensitivity(t.bronze, chunk_ms=t.time_chunk)
 
 
 def sessions_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
