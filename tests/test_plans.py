@@ -21,17 +21,20 @@ def no_aqe(spark):
 def test_silver_chain_has_one_trip_exchange(spark, sf_dir, no_aqe):
     plan = _plan(FleetTables.from_dir(spark, sf_dir).silver)
     exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
+    # Dedup, cleaning, sessionization and intervals share one shuffle by (trip, chunk).
     assert len(exchanges) == 1
     kind, keys = exchanges[0]
-    assert kind == "hashpartitioning" and keys.startswith("veh_id") and ", trip" in keys
+    assert kind == "hashpartitioning" and keys.startswith("_grp")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_summary_reuses_trip_partitioning(spark, sf_dir, no_aqe):
     plan = _plan(FleetTables.from_dir(spark, sf_dir).summary)
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    # Only the rare pings without a session key are regrouped; keyed pings never move again.
-    assert all(k.startswith("session_key") for k in keys)
+    # Keyed pings keep the silver partitioning; only the pings without a session key are
+    # regrouped (one exchange), plus the map-side-combined per-session aggregate.
+    assert sum(k.startswith("_grp") for k in keys) <= 1
+    assert all(k.startswith(("_grp", "session_key")) for k in keys)
 
 
 def test_scans_read_only_needed_columns(spark, sf_dir):
