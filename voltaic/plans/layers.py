@@ -24,13 +24,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import energy, quality, serving, sessions
 from voltaic.operators.ingest import ingest_summary
 from voltaic.plans.fleet import choose_chunks
-from voltaic.schema import EFFICIENCY_COLUMNS
+from voltaic.schema import EFFICIENCY_COLUMNS, SILVER_COLUMNS
 from voltaic.sources.landing import Landed
 from voltaic.sources.rules import RangeRule
 
@@ -111,8 +112,14 @@ def sessionize_layer(
     """Silver pings, the session summary, trip validation and the split headline."""
     bronze = _stored_bronze(store) if bronze is None else bronze
     time_chunk = choose_chunks(bronze)[0]
-    silver = store.write("silver", sessions.silver_pings(bronze, gap_ms, time_chunk))
-    summary = store.write("silver_sessions", sessions.session_summary(silver, time_chunk))
+    # Silver with its trip partitioning and path steps feeds both the stored table and
+    # the summary; it is kept for the job so the pings are shuffled once.
+    rich = sessions.silver_pings(bronze, gap_ms, time_chunk, keep_chunks=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write("silver", rich.select(*SILVER_COLUMNS))
+        summary = store.write("silver_sessions", sessions.session_summary(rich, time_chunk))
+    finally:
+        rich.unpersist()
     validation = store.write("silver_trip_validation", sessions.trip_validation(summary))
     store.write("split_summary", sessions.split_summary(validation))
     return summary

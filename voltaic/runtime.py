@@ -27,6 +27,8 @@ def build_session(app_name: str = "voltaic", master: str | None = None, **conf:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Checkpoint files of frames no longer referenced are removed by Spark.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
