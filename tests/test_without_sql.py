@@ -119,3 +119,25 @@ def test_layer_rerun_equals_full_run(spark, tables, tmp_path):
     assert first == again
     card = store.read("pipeline_health")
     assert card.exceptAll(tables.scorecard).count() == 0 and tables.scorecard.exceptAll(card).count() == 0
+
+
+def test_cross_file_payload_comparison_edge_cases(spark):
+    from voltaic.operators.ingest import cross_file_duplicates
+    from voltaic.schema import BRONZE_COLUMNS, bronze_schema
+
+    nan = float("nan")
+
+    def ping(seq, file, trip, speed, oat):
+        r = dict.fromkeys(BRONZE_COLUMNS)
+        r.update(load_seq=seq, source_file=file, veh_id=1, trip=trip, ts_ms=0, speed_kmh=speed, oat_c=oat)
+        return tuple(r[c] for c in BRONZE_COLUMNS)
+
+    rows = [
+        ping(1, "a", 1, nan, 1.0), ping(2, "b", 1, nan, 1.0),  # NaN equals NaN: same payload
+        ping(3, "a", 2, None, 1.0), ping(4, "b", 2, 5.0, 1.0),  # NULL against a value: differs
+        ping(5, "b", 3, 5.0, 1.0), ping(6, "a", 3, 5.0, 2.0),  # another column differs
+        ping(7, "a", 4, 5.0, 1.0), ping(8, "a", 4, 6.0, 1.0),  # one file only: not listed
+    ]
+    got = {r.trip: (r.payload_differs, r.first_file, r.n_rows, r.n_files)
+           for r in cross_file_duplicates(spark.createDataFrame(rows, bronze_schema())).collect()}
+    assert got == {1: (False, "a", 2, 2), 2: (True, "a", 2, 2), 3: (True, "b", 2, 2)}
