@@ -34,3 +34,11 @@ def test_load_order_checks_with_small_chunks(spark, tables_dir, chunk):
     pings = read_table(spark, tables_dir, "pings")
     assert diff_rows(quality.null_runs(pings, chunk), con, quality.NULL_RUNS_SQL) is None
     assert diff_rows(quality.out_of_order_checks(pings, chunk), con, quality.OUT_OF_ORDER_CHECKS_SQL) is None
+
+
+@pytest.mark.parametrize("by_trip_window", [False, True])
+def test_both_dedup_methods_keep_first_loaded_copy(spark, tables_dir, by_trip_window):
+    con = duck_connection(tables_dir)
+    pings = read_table(spark, tables_dir, "pings")
+    got = sessions.dedup_first(pings, by_trip_window=by_trip_window)
+    assert diff_rows(got, con, sessions.DEDUP_FIRST_PINGS_SQL) is None

@@ -139,11 +139,13 @@ def null_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_first_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.dedup_first(_pings(spark, data_dir))
+    t = _tables(spark, data_dir)
+    return sessions.dedup_first(t.bronze, by_trip_window=t.time_chunk is None)
 
 
 def mask_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.mask_out_of_range(sessions.dedup_first(_pings(spark, data_dir)))
+    t = _tables(spark, data_dir)
+    return sessions.mask_out_of_range(sessions.dedup_first(t.bronze, by_trip_window=t.time_chunk is None))
 
 
 def silver_pings(spark: SparkSession, data_dir: str) -> DataFrame:
