@@ -3,6 +3,8 @@
 Each job keeps its tables exactly equal to the batch layer's tables over all
 pings received so far, however the stream was cut into micro-batches and
 however often it was stopped and restarted (see ``voltaic.streaming.trips``).
+Each batch measures its touched trips and chunks the ordered scans only when
+one is too big for a task, like the batch layers.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import energy, quality, sessions
+from voltaic.plans.fleet import choose_chunks
 from voltaic.runtime import bounded_broadcast
-from voltaic.schema import EFFICIENCY_COLUMNS, SCORECARD_COLUMNS, SUMMARY_COLUMNS
+from voltaic.schema import EFFICIENCY_COLUMNS, SCORECARD_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS
 from voltaic.sources.rules import RangeRule
 from voltaic.sources.vehicles import battery_vehicles
 from voltaic.streaming.trips import DEFAULT_BUCKETS, UpsertLog, _path_exists, run_trip_stream
@@ -34,7 +37,9 @@ def session_summary_stream(
     log = UpsertLog(spark, os.path.join(work_dir, "session_summary"))
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        log.write(sessions.session_summary(sessions.silver_pings(rows)), batch, batch_id)
+        time_chunk = choose_chunks(rows)[0]
+        silver = sessions.silver_pings(rows, chunk_ms=time_chunk, keep_chunks=True)
+        log.write(sessions.session_summary(silver, time_chunk), batch, batch_id)
 
     run_trip_stream(spark, source, work_dir, recompute, n_buckets)
     return log.read(SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
@@ -53,11 +58,14 @@ def session_energy_stream(
     dim = bounded_broadcast(battery_vehicles(vehicles).select("veh_id", "engine_type"))
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        silver = sessions.silver_pings(rows)
-        battery = silver.filter(F.col("hv_voltage_v").isNotNull() & F.col("hv_current_a").isNotNull()).join(
-            dim, "veh_id"
+        time_chunk = choose_chunks(rows)[0]
+        silver = sessions.silver_pings(rows, chunk_ms=time_chunk, keep_chunks=True)
+        battery = (
+            silver.select(*SILVER_COLUMNS)
+            .filter(F.col("hv_voltage_v").isNotNull() & F.col("hv_current_a").isNotNull())
+            .join(dim, "veh_id")
         )
-        eff = energy.session_efficiency_with_trip(battery, sessions.session_summary(silver))
+        eff = energy.session_efficiency_with_trip(battery, sessions.session_summary(silver, time_chunk))
         log.write(eff, batch, batch_id)
 
     run_trip_stream(spark, source, work_dir, recompute, n_buckets)
@@ -95,8 +103,9 @@ def file_quality_stream(
         return quality.scorecard_from_counts(counts, dropout, rules).select(*SCORECARD_COLUMNS)
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        counts = quality.file_counts(rows, rules, extra_keys=["veh_id", "trip"])
-        parts = quality.dropout_parts(quality.null_runs(rows), extra_keys=["veh_id", "trip"])
+        load_chunk = choose_chunks(rows)[1]
+        counts = quality.file_counts(rows, rules, extra_keys=["veh_id", "trip"], chunk=load_chunk)
+        parts = quality.dropout_parts(quality.null_runs(rows, load_chunk), extra_keys=["veh_id", "trip"])
         counts_log.write(counts, batch, batch_id)
         drop_log.write(parts, batch, batch_id)
         finalize().write.mode("overwrite").parquet(card_path)
@@ -123,7 +132,7 @@ def dropout_alert_stream(
     alerts_path = os.path.join(work_dir, "alerts")
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        long_runs = quality.null_runs(rows).filter(F.col("run_len") >= min_len)
+        long_runs = quality.null_runs(rows, choose_chunks(rows)[1]).filter(F.col("run_len") >= min_len)
         if _path_exists(spark, alerts_path):
             seen = spark.read.parquet(alerts_path).filter(F.col("_batch") != batch_id).select(
                 "signal", "first_load_seq"
