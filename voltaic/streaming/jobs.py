@@ -28,6 +28,7 @@ SUMMARY_SCHEMA = (
     "avg_speed_kmh double, avg_oat_c double, soc_start double, soc_end double"
 )
 RUNS_SCHEMA = "source_file string, signal string, veh_id bigint, trip int, first_load_seq bigint, run_len bigint"
+PARTS_SCHEMA = "source_file string, signal string, veh_id bigint, trip int, n_runs bigint, sum_len bigint, max_len bigint"
 
 
 def session_summary_stream(
@@ -96,10 +97,11 @@ def file_quality_stream(
     drop_log = UpsertLog(spark, os.path.join(work_dir, "dropout_parts"))
     card_path = os.path.join(work_dir, "pipeline_health")
     count_cols = quality.count_columns(rules) + ["n_dup"]
+    counts_schema = "source_file string, veh_id bigint, trip int, " + ", ".join(f"{c} bigint" for c in count_cols)
 
     def finalize() -> DataFrame:
-        counts = counts_log.read().groupBy("source_file").agg(*[F.sum(c).alias(c) for c in count_cols])
-        dropout = quality.dropout_stats_from_parts(drop_log.read())
+        counts = counts_log.read(counts_schema).groupBy("source_file").agg(*[F.sum(c).alias(c) for c in count_cols])
+        dropout = quality.dropout_stats_from_parts(drop_log.read(PARTS_SCHEMA))
         return quality.scorecard_from_counts(counts, dropout, rules).select(*SCORECARD_COLUMNS)
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
@@ -134,8 +136,11 @@ def dropout_alert_stream(
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
         long_runs = quality.null_runs(rows, choose_chunks(rows)[1]).filter(F.col("run_len") >= min_len)
         if _path_exists(spark, alerts_path):
-            seen = spark.read.parquet(alerts_path).filter(F.col("_batch") != batch_id).select(
-                "signal", "first_load_seq"
+            seen = (
+                spark.read.schema(RUNS_SCHEMA + ", _batch bigint")
+                .parquet(alerts_path)
+                .filter(F.col("_batch") != batch_id)
+                .select("signal", "first_load_seq")
             )
             fresh = long_runs.join(seen, ["signal", "first_load_seq"], "left_anti")
         else:

@@ -38,6 +38,7 @@ DEFAULT_BUCKETS = 64
 # vehicle or trip belongs to one shared unit, because such pings form one
 # sequence for distances and must be recomputed together.
 UNIT_KEY = ["_uveh", "_utrip"]
+UNIT_SCHEMA = "_uveh bigint, _utrip int, _batch bigint"
 
 
 def with_unit(df: DataFrame) -> DataFrame:
@@ -114,14 +115,18 @@ class UpsertLog:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return self.spark.createDataFrame([], schema)
-        touched = self.spark.read.parquet(self.touched_path)
+        touched = self.spark.read.schema(UNIT_SCHEMA).parquet(self.touched_path)
         w = Window.partitionBy(*UNIT_KEY)
         latest = touched.withColumn("_last", F.max(BATCH).over(w)).filter(F.col(BATCH) == F.col("_last")).drop(
             "_last"
         )
         if not _path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(self.path)
+        reader = self.spark.read
+        if schema is not None:
+            # Batches may have written no rows, leaving nothing to infer a schema from.
+            reader = reader.schema(f"{schema}, {UNIT_SCHEMA}")
+        rows = reader.parquet(self.path)
         cond = [rows[c].eqNullSafe(latest[c]) for c in UNIT_KEY] + [rows[BATCH] == latest[BATCH]]
         return rows.join(latest, cond, "left_semi").drop(BATCH, *UNIT_KEY)
 
