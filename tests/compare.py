@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a DuckDB reference query over the same tables."""
+"""Row-set comparison of a Spark result with a DuckDB query stating the expected result over the same tables."""
 
 from __future__ import annotations
 

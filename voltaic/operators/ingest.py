@@ -186,7 +186,7 @@ def late_deliveries(lines: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over the stored tables, as independent tests of the operators.
+# SQL stating the expected results over the stored tables (DuckDB dialect), used by the tests.
 
 INGEST_SUMMARY_SQL = """
 SELECT count(*) AS n_rows, count(DISTINCT source_file) AS n_files,

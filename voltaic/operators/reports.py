@@ -191,7 +191,7 @@ def fleet_daily_distance(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over the stored tables, as independent tests of the chart datasets.
+# SQL stating the expected chart datasets (DuckDB dialect), used by the tests.
 
 TOP_NULL_COLUMNS_SQL = f"""
 SELECT check_name, {_r("avg(flagged_pct)", 1)} AS pct FROM ({NULL_RATE_CHECKS_SQL})

@@ -38,7 +38,7 @@ def session_fact(summary: DataFrame, vehicles: DataFrame, eff: DataFrame) -> Dat
     return with_dim.join(energy, keys, "left").select(*FACT_COLUMNS)
 
 
-# Reference SQL over the stored tables, as an independent test.
+# SQL stating the expected result over the stored tables (DuckDB dialect), used by the tests.
 
 SESSION_FACT_SQL = f"""
 SELECT s.*, v.engine_type, v.vehicle_class, v.weight,

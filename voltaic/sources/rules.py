@@ -60,7 +60,7 @@ def rules_validation(rules: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over the ``dq_rules`` table, as an independent test.
+# SQL stating the expected result over ``dq_rules`` (DuckDB dialect), used by the tests.
 RULES_VALIDATION_SQL = f"""
 SELECT column_name, min_value, max_value,
   CASE WHEN column_name IS NULL OR column_name NOT IN ({", ".join(repr(c) for c in DOUBLE_COLUMNS)}) THEN 'unknown_column'

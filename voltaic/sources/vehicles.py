@@ -33,7 +33,7 @@ def battery_vehicles(vehicles: DataFrame) -> DataFrame:
     return vehicles.filter(F.col("engine_type").isin("PHEV", "EV") & F.col("veh_id").isNotNull())
 
 
-# Reference SQL for the stacked dimension over the two workbook tables.
+# SQL stating the expected stacked dimension (DuckDB dialect), used by the tests.
 VEHICLE_DIMENSION_SQL = """
 SELECT CAST(veh_id AS BIGINT) AS veh_id, vehicle_type AS engine_type, vehicle_class,
        TRY_CAST(trim(generalized_weight) AS DOUBLE) AS weight
