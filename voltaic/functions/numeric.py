@@ -31,7 +31,7 @@ def safe_pct(numerator: Column, denominator: Column) -> Column:
 def sql_round(expr: str, digits: int) -> str:
     """SQL text rounding ``expr`` half away from zero on the double ``expr * 10^digits``.
 
-    Used by the reference SQL of the queries; the ``+ 0.0`` turns a negative
+    Used by the expected-result SQL of the tests; the ``+ 0.0`` turns a negative
     zero into zero.
     """
     return f"(round(({expr}) * 1e{digits}) / 1e{digits} + 0.0)"
