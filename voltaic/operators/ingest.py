@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltaic.runtime import bounded_broadcast
 from voltaic.schema import DATA_COLUMNS, NATURAL_KEY
 from voltaic.sources.vehicles import VEHICLE_DIMENSION_SQL
 
@@ -67,38 +68,44 @@ def approx_ingest_summary(bronze: DataFrame) -> DataFrame:
 def cross_file_duplicates(bronze: DataFrame) -> DataFrame:
     """Natural keys found in two or more files, and whether their payloads differ.
 
-    Payloads (the non-key data columns) differ when some column mixes NULL
-    and non-NULL values, or its smallest and largest values differ (NaN
-    equals NaN). Every aggregate is a fixed-width count, minimum or maximum,
-    so both levels run as map-side-combined hash aggregates.
+    Repeated keys are rare, so a narrow count per key (combined map-side)
+    first finds the keys loaded more than once, and only their rows are
+    compared. Those keys meet the pings through a row-count-checked
+    broadcast of a struct key, in which NULL parts match as values. Payloads
+    (the non-key data columns) are compared as structs, where NULL equals
+    NULL and NaN equals NaN; they differ when the smallest and largest
+    payload of a key differ.
     """
-    payload = [c for c in DATA_COLUMNS if c not in NATURAL_KEY]
-    per_file = bronze.groupBy(*NATURAL_KEY, "source_file").agg(
+    key = F.struct(*NATURAL_KEY).alias("_k")
+    repeated = (
+        bronze.groupBy(*NATURAL_KEY)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2)
+        .select(key)
+    )
+    rows = bronze.select(key, "source_file", "load_seq", *DATA_COLUMNS).join(
+        bounded_broadcast(repeated), "_k", "left_semi"
+    )
+    payload = F.struct(*[c for c in DATA_COLUMNS if c not in NATURAL_KEY])
+    per_file = rows.groupBy(*NATURAL_KEY, "source_file").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("load_seq").alias("first_seq"),
-        *[F.count(c).alias(f"c_{c}") for c in payload],
-        *[F.min(c).alias(f"lo_{c}") for c in payload],
-        *[F.max(c).alias(f"hi_{c}") for c in payload],
+        F.min(payload).alias("lo"),
+        F.max(payload).alias("hi"),
     )
     per_key = per_file.groupBy(*NATURAL_KEY).agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_files"),
         F.min_by("source_file", "first_seq").alias("first_file"),
-        *[F.sum(f"c_{c}").alias(f"c_{c}") for c in payload],
-        *[F.min(f"lo_{c}").alias(f"lo_{c}") for c in payload],
-        *[F.max(f"hi_{c}").alias(f"hi_{c}") for c in payload],
-    )
-    differs = F.lit(False)
-    for c in payload:
-        mixed = (F.col(f"c_{c}") > 0) & (F.col(f"c_{c}") < F.col("n_rows"))
-        spread = F.coalesce(F.col(f"lo_{c}") != F.col(f"hi_{c}"), F.lit(False))
-        differs = differs | mixed | spread
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+    )
     return per_key.filter(F.col("n_files") >= 2).select(
         *NATURAL_KEY,
         F.col("n_rows").cast("bigint").alias("n_rows"),
         "n_files",
         "first_file",
-        differs.alias("payload_differs"),
+        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("payload_differs"),
     )
 
 
