@@ -2,12 +2,78 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltaic.llm import ngram_join
+from voltaic.llm import (
+    embedding_dedup, fingerprints, html_text, mixing, ngram_join, packing, piece_counts, quality, secret_scan, url_filter,
+)
 from voltaic.sources.tables import read_table
 
+#: Rules for URLs by host and start of the path.
+URL_RULES = [
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
+]
+
+
+def vocabulary(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 90 % or more."""
     return ngram_join.similar_groups(read_table(spark, data_dir, "documents"), "doc_id", "text", width=3, percent=90)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document, to size a corpus before tokenizing it."""
+    return piece_counts.count_pieces(read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary())
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of one and a half passes over all sources takes."""
+    return mixing.mix(read_table(spark, data_dir, "documents"), "doc_id", "text", "source")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how well they tell an edited text from another one."""
+    return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages a crawl may keep, judged by their URLs."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), "page_id", "url", URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"), "page_id", "url", "html")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings within each label."""
+    return embedding_dedup.near_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts, a digest of the basic kinds' spans, and all spans."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    written = "concat_ws(',', transform({}, s -> concat_ws(':', s.kind, s.start, s.end)))"
+    basic = "filter(spans, s -> s.kind in ('assign', 'access', 'hex'))"
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select(
+        "doc_id", *counts, F.sha2(F.expr(written.format(basic)), 256).alias("base_sha256"), F.expr(written.format("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return quality.score_quality(docs, labels, "doc_id", "text", "quality")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences of at most 2,048 ids with little padding."""
+    return packing.pack(read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary())
