@@ -39,6 +39,8 @@ SHORT_LIST = 100
 #: Most documents whose ids are sent to all executors to pick their texts; more are joined by a shuffle.
 PICKED_IDS = 500_000
 
+#: 64-bit words of the parity sketch that rules out pairs before their sets are compared.
+SKETCH_WORDS = 8
 #: Context of the first search, over all documents.
 WHOLE = -(1 << 62)
 
@@ -106,8 +108,18 @@ def _second_key(codes: np.ndarray) -> int:
     return int(mix(codes.view(np.uint64) ^ np.uint64(0x6A09E667F3BCC909)).sum(dtype=np.uint64).astype(np.int64)) if len(codes) else 0
 
 
+def _sketch(codes: np.ndarray) -> np.ndarray:
+    """For each of a fixed number of classes, whether the set has an odd number of n-grams in it.
+
+    A difference between two sets changes one class, so their sketches never
+    differ in more bits than the sets have differences.
+    """
+    odd = np.bincount(codes & (64 * SKETCH_WORDS - 1), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
-    """Per document: size of its set, two hashes of the set, and its rarest n-grams."""
+    """Per document: size of its set, two hashes of the set, its rarest n-grams and its sketch."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text"):
@@ -116,10 +128,11 @@ def _profiles(docs: DataFrame, width: int, percent: int, order) -> DataFrame:
             rare = [x[:len(x) + percent * len(x) // -100 + 1] if len(x) else x for x in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_set_key, sets), pa.int64()),
-                pa.array(map(_second_key, sets), pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                ["doc_id", "n", "k1", "k2", "rare"])
+                pa.array(map(_second_key, sets), pa.int64()), pa.array(rare, pa.list_(pa.int64())),
+                pa.array(map(_sketch, sets), pa.list_(pa.int64()))],
+                ["doc_id", "n", "k1", "k2", "rare", "sketch"])
 
-    return docs.mapInArrow(profile, "doc_id long, n long, k1 long, k2 long, rare array<long>")
+    return docs.mapInArrow(profile, "doc_id long, n long, k1 long, k2 long, rare array<long>, sketch array<long>")
 
 
 def _fragments(docs: DataFrame, width: int, order) -> DataFrame:
@@ -179,6 +192,15 @@ def _candidates(rows: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return pairs.unionByName(stars).distinct()
 
 
+def _can_be_linked(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose sketches alone show too many differences; pairs with a centre all stay."""
+    left = sketches.select(F.col("doc").alias("a"), F.col("k1").alias("ka"), F.col("sketch").alias("left"))
+    right = sketches.select(F.col("doc").alias("b"), F.col("k1").alias("kb"), F.col("sketch").alias("right"))
+    apart = "aggregate(zip_with(left, right, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)"
+    return pairs.join(left, ["a", "ka"]).join(right, ["b", "kb"]).where(
+        f"to_centre or {100 + percent} * {apart} <= {100 - percent} * (na + nb)").select(*pairs.columns)
+
+
 def _differences(compared: DataFrame, percent: int) -> DataFrame:
     """Rows for the next search: documents by the rarest of their differences from a centre."""
     own = f"({100 + percent} * size + {100 - percent} * (nb - na))"
@@ -221,12 +243,13 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     # Documents with equal sets are one from here on, under their smallest id.
     filled = profiles.where("doc_id is not null and n > 0")
     sets = filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("rare").alias("rare"))
+    sketches = filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"))
     rows = sets.select(
         F.lit(WHOLE).cast("long").alias("context"), F.lit(0).cast("long").alias("context_key"), "doc", F.col("k1").alias("key"), "n",
         F.col("n").alias("size"), F.lit(False).alias("near"), F.posexplode("rare").alias("at", "gram"))
     links, fragments = [], None
     while True:
-        pairs = stored(_candidates(rows, percent), "ngram-pairs")
+        pairs = stored(_can_be_linked(_candidates(rows, percent), sketches, percent), "ngram-pairs")
         if fragments is None:  # later searches only meet documents of the first
             ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
             picked = docs.join(bounded_broadcast(ids, PICKED_IDS), "doc_id", "left_semi")
