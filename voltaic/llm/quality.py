@@ -1,7 +1,8 @@
 """Text quality by a vote of the nearest labelled texts in a latent-semantic space.
 
 Terms are pairs of neighbouring characters, with rare characters folded into
-classes, so a text's terms show its words as well as its typography. Their
+classes, and words that repeat the one just before. So a text's terms show its
+words, its typography and its monotony. Their
 weights come from all documents, the latent space and the voters from a
 bounded sample of labelled ones. Every document is compared with every voter
 by exact cosines, one block of documents at a time.
@@ -18,16 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.llm.storage import small_slices
+from voltaic.llm.words import find_words
 
 #: Most labelled documents that vote; they are chosen by a hash of their ids.
 VOTERS = 2000
 #: Dimensions of the latent space.
 DIMENSIONS = 48
 #: Neighbours that vote on a document.
-NEIGHBOURS = 15
+NEIGHBOURS = 7
 
 _CLASSES = 64
-_TERMS = _CLASSES * _CLASSES
+#: The last terms stand for repeated words: they spread over several, so that they weigh as much as a habit of spelling.
+_REPEATS = 32
+_TERMS = _CLASSES * _CLASSES + _REPEATS
 
 
 def _character_classes() -> np.ndarray:
@@ -55,6 +59,11 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     for i, (a, b) in enumerate(zip((at[:-1] - at[0]).tolist(), (at[1:] - at[0]).tolist())):
         if b - a > 1:
             out[i] = np.bincount(pairs[a:b - 1], minlength=_TERMS)
+    words = find_words(texts)
+    h = words.hashes()
+    same = np.concatenate([[0], np.cumsum(h[1:] == h[:-1]), [0]])[:len(h) + 1]
+    filled_texts = np.flatnonzero(words.counts())
+    out[filled_texts, -_REPEATS:] = (same[words.first[filled_texts + 1] - 1] - same[words.first[filled_texts]])[:, None]
     return out
 
 
