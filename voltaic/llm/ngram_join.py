@@ -17,12 +17,11 @@ components is lost, and no list of documents is ever paired with itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import smallest_reachable
@@ -41,6 +40,8 @@ PICKED_IDS = 500_000
 
 #: 64-bit words of the parity sketch that rules out pairs before their sets are compared.
 SKETCH_WORDS = 8
+#: With how many others a document is compared in each turn; the last turn, 0, compares all that are left.
+TURNS = (3, 50, 0)
 #: Context of the first search, over all documents.
 WHOLE = -(1 << 62)
 
@@ -170,35 +171,56 @@ def _count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("to_centre"), F.struct("fragment", "differ")))).alias("parts"))
 
 
-def _candidates(rows: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare among documents that share an n-gram within one context."""
+def _shared_lists(rows: DataFrame) -> DataFrame:
+    """Documents by the n-grams they share within a context, with the length of the list and its centre."""
     shared = ["context", "context_key", "gram"]
     me = F.struct(F.xxhash64("doc").alias("order"), "doc", "key", "n")
     lists = rows.groupBy(*shared).agg(F.count("*").alias("listed"), F.min(me).alias("centre"), F.min("near").alias("all_near"))
-    centred = (F.col("context") == WHOLE) & (F.col("listed") > SHORT_LIST)
-    members = stored(rows.join(lists.where("listed > 1 and not all_near").drop("all_near"), shared), "ngram-lists")
-    short = members.where(~centred).drop("listed", "centre")
-    a = short.select(*shared, *(F.col(c).alias(f"{c}_a") for c in ("doc", "key", "n", "size", "at", "near")))
-    b = short.select(*shared, *(F.col(c).alias(f"{c}_b") for c in ("doc", "key", "n", "size", "at", "near")))
+    return stored(rows.join(lists.where("listed > 1 and not all_near").drop("all_near"), shared), "ngram-lists")
+
+
+def _pairs_of(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share an n-gram and can still be similar enough by their sizes and its place."""
+    shared = ["context", "context_key", "gram"]
+    a = lists.select(*shared, *(F.col(c).alias(f"{c}_a") for c in ("doc", "key", "n", "size", "at", "near")))
+    b = lists.select(*shared, *(F.col(c).alias(f"{c}_b") for c in ("doc", "key", "n", "size", "at", "near")))
     # The overlap still possible from the shared n-gram on must reach what the similarity asks for.
     enough = (f"2 * {100 + percent} * least(size_a - at_a, size_b - at_b)"
               f" >= {100 + percent} * (size_a + size_b) - {100 - percent} * (n_a + n_b)")
     pairs = a.join(b, shared).where(
         f"doc_a < doc_b and not (near_a and near_b) and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and {enough}")
-    pairs = pairs.selectExpr("doc_a a", "key_a ka", "n_a na", "doc_b b", "key_b kb", "n_b nb", "false to_centre")
-    # Lists with the same centre go on together: their documents mostly share many n-grams.
-    stars = members.where(centred & (F.col("doc") != F.col("centre.doc"))).selectExpr(
-        "doc a", "key ka", "n na", "centre.doc b", "centre.key kb", "centre.n nb", "true to_centre")
-    return pairs.unionByName(stars).distinct()
+    return pairs.selectExpr("doc_a a", "key_a ka", "n_a na", "doc_b b", "key_b kb", "n_b nb").distinct()
 
 
 def _can_be_linked(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sketches alone show too many differences; pairs with a centre all stay."""
+    """Pairs with ``apart``, the differences that their sketches show, without those that show too many."""
     left = sketches.select(F.col("doc").alias("a"), F.col("k1").alias("ka"), F.col("sketch").alias("left"))
     right = sketches.select(F.col("doc").alias("b"), F.col("k1").alias("kb"), F.col("sketch").alias("right"))
-    apart = "aggregate(zip_with(left, right, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)"
-    return pairs.join(left, ["a", "ka"]).join(right, ["b", "kb"]).where(
-        f"to_centre or {100 + percent} * {apart} <= {100 - percent} * (na + nb)").select(*pairs.columns)
+    apart = F.expr("aggregate(zip_with(left, right, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)")
+    return pairs.join(left, ["a", "ka"]).join(right, ["b", "kb"]).withColumn("apart", apart).where(
+        f"{100 + percent} * apart <= {100 - percent} * (na + nb)").select(*pairs.columns, "apart")
+
+
+def _join_components(labels: DataFrame, pairs: DataFrame, fragments: DataFrame, linked: Column) -> DataFrame:
+    """Component labels after all ``pairs`` are decided.
+
+    A pair within one component needs no comparison. So every document is
+    compared with a few others first, the likeliest ones; most others then
+    lie in its component. The last turn compares all pairs that are left.
+    """
+    for turn in TURNS:
+        known = labels.select("node", "component")
+        own = pairs.join(known.toDF("a", "_a"), "a", "left").join(known.toDF("b", "_b"), "b", "left").where(
+            "coalesce(_a, a) != coalesce(_b, b)").select(*pairs.columns)
+        by_a, by_b = (F.row_number().over(Window.partitionBy(c).orderBy("apart", "a", "b", "ka", "kb")) for c in ("a", "b"))
+        pairs = stored(own.withColumn("turn", F.least(by_a, by_b) if turn else F.lit(0)), "ngram-pairs")
+        now = pairs.where(F.col("turn") <= turn).drop("turn")
+        if pairs.isEmpty():
+            break
+        compared = _count_overlaps(now.withColumn("to_centre", F.lit(False)), fragments).where(linked)
+        labels = smallest_reachable(known.toDF("a", "b").unionByName(compared.select("a", "b")))
+        pairs = pairs.where(F.col("turn") > turn).drop("turn")
+    return labels
 
 
 def _differences(compared: DataFrame, percent: int) -> DataFrame:
@@ -247,21 +269,20 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     rows = sets.select(
         F.lit(WHOLE).cast("long").alias("context"), F.lit(0).cast("long").alias("context_key"), "doc", F.col("k1").alias("key"), "n",
         F.col("n").alias("size"), F.lit(False).alias("near"), F.posexplode("rare").alias("at", "gram"))
-    links, fragments = [], None
-    while True:
-        pairs = stored(_can_be_linked(_candidates(rows, percent), sketches, percent), "ngram-pairs")
-        if fragments is None:  # later searches only meet documents of the first
-            ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            picked = docs.join(bounded_broadcast(ids, PICKED_IDS), "doc_id", "left_semi")
-            fragments = stored(_fragments(picked, width, order), "ngram-fragments")
-        linked = F.expr(f"{100 + percent} * common >= {percent} * (na + nb)")
-        compared = stored(_count_overlaps(pairs, fragments).withColumn("linked", linked), "ngram-overlaps")
-        links.append(compared.where("linked").select("a", "b"))
-        if compared.where("to_centre").isEmpty():
-            break
-        rows = _differences(compared, percent)
-
-    labels = smallest_reachable(reduce(DataFrame.unionByName, links))
+    linked = F.expr(f"{100 + percent} * common >= {percent} * (na + nb)")
+    lists = _shared_lists(rows)
+    pairs = _can_be_linked(_pairs_of(lists.where(F.col("listed") <= SHORT_LIST), percent), sketches, percent)
+    # Lists with the same centre go on together: their documents mostly share many n-grams.
+    stars = lists.where((F.col("listed") > SHORT_LIST) & (F.col("doc") != F.col("centre.doc"))).selectExpr(
+        "doc a", "key ka", "n na", "centre.doc b", "centre.key kb", "centre.n nb", "true to_centre").distinct()
+    pairs, stars = stored(pairs, "ngram-pairs"), stored(stars, "ngram-stars")
+    ids = pairs.select("a", "b").unionByName(stars.select("a", "b")).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    picked = docs.join(bounded_broadcast(stored(ids, "ngram-ids"), PICKED_IDS), "doc_id", "left_semi")
+    fragments = stored(_fragments(picked, width, order), "ngram-fragments")
+    compared = stored(_count_overlaps(stars, fragments).withColumn("linked", linked), "ngram-overlaps")
+    further = _pairs_of(_shared_lists(_differences(compared, percent)), percent)
+    pairs = pairs.unionByName(_can_be_linked(further, sketches, percent)).distinct()
+    labels = _join_components(smallest_reachable(compared.where("linked").select("a", "b")), pairs, fragments, linked)
     groups = sets.select("k1", "k2", F.col("doc").alias("node")).join(labels, "node", "left").select(
         "k1", "k2", F.coalesce("component", "node").alias("component"))
     rows = profiles.select("doc_id", "n", "k1", "k2").join(groups, ["k1", "k2"], "left")
