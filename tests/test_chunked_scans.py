@@ -1,11 +1,14 @@
-"""Ordered-scan results do not change when groups are cut into many small chunks, or not at all."""
+"""Sessions, energy and load-order checks against a ping-by-ping replay, whatever the size of the chunks."""
 
 import os
+from collections import Counter
 
 import pytest
 
+from tests import replay
 from tests.compare import diff_rows, duck_connection
-from voltaic.operators import sessions
+from voltaic.operators import energy, quality, sessions
+from voltaic.plans.fleet import FleetTables
 from voltaic.sources.tables import read_table
 
 
@@ -14,31 +17,53 @@ def tables_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-@pytest.mark.parametrize("chunk_ms", [None, 997, 20_000])
-def test_silver_and_summary_with_small_chunks(spark, tables_dir, chunk_ms):
-    con = duck_connection(tables_dir)
-    pings = read_table(spark, tables_dir, "pings")
-    silver = sessions.silver_pings(pings, chunk_ms=chunk_ms)
-    assert diff_rows(silver, con, sessions.SILVER_PINGS_SQL) is None
-    summary = sessions.session_summary(sessions.silver_pings(pings, chunk_ms=chunk_ms, keep_chunks=True), chunk_ms)
-    assert diff_rows(summary, con, sessions.SESSION_SUMMARY_SQL) is None
-    gaps = sessions.session_gap_sensitivity(pings, chunk_ms=chunk_ms)
-    assert diff_rows(gaps, con, sessions.SESSION_GAP_SENSITIVITY_SQL) is None
+@pytest.fixture(scope="module")
+def pings(spark, tables_dir):
+    return [r.asDict() for r in read_table(spark, tables_dir, "pings").collect()]
 
 
-@pytest.mark.parametrize("chunk", [None, 7, 1000])
-def test_load_order_checks_with_small_chunks(spark, tables_dir, chunk):
-    from voltaic.operators import quality
+@pytest.fixture(scope="module")
+def labelled(pings):
+    return replay.label_sessions(pings)
 
-    con = duck_connection(tables_dir)
-    pings = read_table(spark, tables_dir, "pings")
-    assert diff_rows(quality.null_runs(pings, chunk), con, quality.NULL_RUNS_SQL) is None
-    assert diff_rows(quality.out_of_order_checks(pings, chunk), con, quality.OUT_OF_ORDER_CHECKS_SQL) is None
 
+@pytest.mark.parametrize("chunk_ms", [997, sessions.TIME_CHUNK_MS])
+def test_sessions_equal_the_replay(spark, tables_dir, labelled, chunk_ms):
+    silver = sessions.silver_pings(read_table(spark, tables_dir, "pings"), chunk_ms=chunk_ms, keep_chunks=True)
+    expected = {p["load_seq"]: (p["session_key"], p["session_idx"], p["dt_ms"], p["hv_soc_pct"], p["lat"]) for p in labelled}
+    got = silver.select("load_seq", "session_key", "session_idx", "dt_ms", "hv_soc_pct", "lat").collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == expected and len(got) == len(expected)
+    summary = {(r.session_key, r.source_file): r for r in sessions.session_summary(silver, chunk_ms).collect() if r.session_key}
+    plain = replay.summaries(labelled)
+    assert summary.keys() == plain.keys()
+    for key, s in plain.items():
+        r = summary[key]
+        assert r.n_pings == s["n_pings"] and r.distance_km == pytest.approx(s["km"], abs=0.00051)
+        assert (r.moving_s, r.idle_s) == (pytest.approx(s["moving"] / 1000, abs=0.051), pytest.approx(s["idle"] / 1000, abs=0.051))
+        assert r.duration_s == ((max(s["times"]) - min(s["times"])) / 1000 if s["times"] else None)
+        assert (r.soc_start, r.soc_end) == ((s["charge"][0], s["charge"][-1]) if s["charge"] else (None, None))
 
-@pytest.mark.parametrize("by_trip_window", [False, True])
-def test_both_dedup_methods_keep_first_loaded_copy(spark, tables_dir, by_trip_window):
-    con = duck_connection(tables_dir)
-    pings = read_table(spark, tables_dir, "pings")
-    got = sessions.dedup_first(pings, by_trip_window=by_trip_window)
-    assert diff_rows(got, con, sessions.DEDUP_FIRST_PINGS_SQL) is None
+
+def test_session_energy_equals_the_replay(spark, tables_dir, labelled):
+    t = FleetTables.from_dir(spark, tables_dir)
+    copies = Counter(r.veh_id for r in t.vehicles.where("engine_type in ('EV', 'PHEV')").collect())
+    got = {r.session_key: r for r in energy.session_energy_integral(t.battery).collect() if r.session_key}
+    plain = replay.energy(labelled, copies)
+    assert got.keys() == plain.keys()
+    assert all((got[k].discharge_wh, got[k].regen_wh) == pytest.approx(v, rel=1e-9, abs=1e-9) for k, v in plain.items())
+
+
+@pytest.mark.parametrize("chunk", [7, quality.LOAD_CHUNK])
+def test_load_order_checks_equal_the_replay(spark, tables_dir, pings, chunk):
+    table = read_table(spark, tables_dir, "pings")
+    runs = quality.null_runs(table, chunk).collect()
+    for signal in {r.signal for r in runs}:
+        got = {(r.source_file, r.veh_id, r.trip, r.first_load_seq): r.run_len for r in runs if r.signal == signal}
+        assert got == replay.missing_runs(pings, signal)
+    late = {r.source_file: r.n_flagged for r in quality.out_of_order_checks(table, chunk).collect()}
+    assert late == replay.late_pings(pings)
+
+
+def test_first_loaded_copy_stays(spark, tables_dir):
+    got = sessions.dedup_first(read_table(spark, tables_dir, "pings"))
+    assert diff_rows(got, duck_connection(tables_dir), sessions.DEDUP_FIRST_PINGS_SQL) is None

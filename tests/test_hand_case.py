@@ -105,3 +105,17 @@ def test_empty_input_gives_null_score_and_share(spark):
     assert quality.quality_score(quality.scorecard(empty, RULES)).first().overall_score is None
     s = sessions.split_summary(sessions.trip_validation(sessions.session_summary(sessions.silver_pings(empty)))).first()
     assert (s.n_sessions, s.n_trips, s.n_split, s.split_pct) == (0, 0, 0, None)
+
+
+def test_duration_on_an_edge_counts_in_the_bin_that_starts_there(spark):
+    from voltaic.operators import reports
+
+    rows = [(60.0 * m,) for m in (0.0, 40.5, 108.0)]
+    bins = reports.duration_histogram(spark.createDataFrame(rows, "duration_s double")).collect()
+    assert [r.lo for r in bins if r.n] == [0.0, 40.5, bins[-1].lo]
+
+
+def test_fit_of_equal_values_has_no_r2(spark):
+    rows = [(1.0, 5.0, "EV", float(t), 140.1) for t in range(10)]
+    eff = spark.createDataFrame(rows, "distance_km double, soc_drop_pct double, engine_type string, avg_oat_c double, wh_per_km double")
+    assert [r.r2 for r in energy.range_model_by_temperature(eff).collect()] == [None, None, None]

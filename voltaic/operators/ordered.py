@@ -14,8 +14,8 @@ The summary has one row per chunk, so it stays tiny next to the rows, and
 joining it back matches the rows' existing partitioning: the full rows are
 shuffled once, and each stitching pass re-reads only the order columns.
 
-When no group is large (see :func:`largest_group`), ``chunk=None`` skips
-the stitching and runs plain windows per group.
+The same plan runs for every size of group: a group within one chunk has
+nothing to stitch.
 
 Group columns are packed into one struct column, so NULL group keys are
 ordinary values (they compare equal) in windows, aggregates and joins.
@@ -50,7 +50,7 @@ class ChunkedOrder:
     """
 
     group: list[str]
-    chunk: Column | None
+    chunk: Column
     order: list[Column]
     last_key: Column
 
@@ -65,8 +65,7 @@ class ChunkedOrder:
         """
         if GROUP in df.columns and CHUNK in df.columns:
             return df
-        chunk = self.chunk if self.chunk is not None else F.lit(0).cast("bigint")
-        return df.withColumn(GROUP, F.struct(*[F.col(c) for c in self.group])).withColumn(CHUNK, chunk)
+        return df.withColumn(GROUP, F.struct(*[F.col(c) for c in self.group])).withColumn(CHUNK, self.chunk)
 
     def window(self, sub: list[str] | None = None) -> Window:
         return Window.partitionBy(GROUP, CHUNK, *(sub or [])).orderBy(*self.order)
@@ -89,13 +88,6 @@ def with_prev_next(
     sums = sums or {}
     w = spec.window()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if spec.chunk is None:
-        return df.select(
-            "*",
-            *[F.lag(c).over(w).alias(f"_prev_{c}") for c in prev_cols],
-            *[F.lead(c).over(w).alias(f"_next_{c}") for c in next_cols],
-            *[F.sum(e).over(running).alias(f"_cum_{n}") for n, e in sums.items()],
-        )
     local = df.select(
         "*",
         (F.row_number().over(w) == 1).alias("_first"),
@@ -128,20 +120,3 @@ def with_prev_next(
         *[(F.col(f"_pre_{n}") + F.col(f"_lc_{n}")).alias(f"_cum_{n}") for n in sums],
     )
     return out
-
-
-# Groups up to this many rows are scanned by one window task without chunking.
-MAX_UNCHUNKED_GROUP_ROWS = 5_000_000
-
-
-def largest_group(df: DataFrame, group: list[str], loose: Column | None = None) -> int:
-    """Rows in the largest group of ``df`` by ``group``; with ``loose``, rows
-    matching it count as one extra group. One narrow aggregate, combined map-side."""
-    per_group = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        *([F.count_if(loose).alias("n_loose")] if loose is not None else []),
-    )
-    row = per_group.agg(
-        F.max("n").alias("n"), *([F.sum("n_loose").alias("l")] if loose is not None else [])
-    ).first()
-    return max(int(row[0] or 0), int((row[1] or 0) if loose is not None else 0))

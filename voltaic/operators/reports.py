@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.numeric import round_half_away
 from voltaic.functions.numeric import sql_round as _r
-from voltaic.operators.energy import EFFICIENCY_BY_TEMP_SQL, HVAC_BY_TEMP_SQL, SESSION_EFFICIENCY_SQL
+from voltaic.operators.energy import EFFICIENCY_BY_TEMP_SQL
 from voltaic.operators.quality import NULL_RATE_CHECKS_SQL, RANGE_VIOLATION_CHECKS_SQL
 from voltaic.operators.serving import SESSION_FACT_SQL
-from voltaic.operators.sessions import SESSION_SUMMARY_SQL, SILVER_PINGS_SQL, TRIP_VALIDATION_SQL
+from voltaic.operators.sessions import TRIP_VALIDATION_SQL
 from voltaic.schema import DATA_COLUMNS
 
 
@@ -68,7 +68,10 @@ def duration_histogram(summary: DataFrame, bins: int = 40, max_s: float = 7200.0
     lo, hi = bounds.select("lo_all").scalar(), bounds.select("hi_all").scalar()
     width = (hi - lo) / F.lit(float(bins))
     raw = F.floor((F.col("m") - lo) / width).cast("int") + 1
-    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
+    # Rounding can put a value on an edge into the neighbouring bin; the edges as returned decide.
+    up = (F.col("m") >= lo + raw * width).cast("int")
+    down = (F.col("m") < lo + (raw - 1) * width).cast("int")
+    b = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw + up - down, F.lit(bins)))
     counts = taken.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = bounds.filter(F.col("lo_all").isNotNull()).select(
         "lo_all",
@@ -213,41 +216,33 @@ SELECT least(n_sessions, 5) AS sessions_per_trip, count(*) AS n FROM ({TRIP_VALI
 GROUP BY 1 ORDER BY 1
 """
 
-DURATION_HISTOGRAM_SQL = f"""
-WITH taken AS (SELECT duration_s / 60.0e0 AS m FROM ({SESSION_SUMMARY_SQL}) WHERE duration_s BETWEEN 0 AND 7200),
-b AS (SELECT min(m) AS lo_all, max(m) AS hi_all FROM taken),
-bins AS (
-  SELECT CAST(k AS INTEGER) AS bin, lo_all, hi_all FROM b,
-    range(1, CASE WHEN hi_all = lo_all THEN 2 ELSE 41 END) t(k)
-  WHERE lo_all IS NOT NULL
-), counted AS (
-  SELECT CASE WHEN hi_all = lo_all THEN 1
-              ELSE least(CAST(floor((m - lo_all) / ((hi_all - lo_all) / 40.0e0)) AS INTEGER) + 1, 40) END AS bin,
-         count(*) AS n
-  FROM taken, b GROUP BY 1
+DURATION_HISTOGRAM_SQL = """
+WITH taken AS (SELECT duration_s / 60.0e0 AS m FROM session_summary WHERE duration_s BETWEEN 0 AND 7200),
+span AS (SELECT min(m) AS a, max(m) AS z FROM taken),
+edges AS (
+  SELECT k AS bin, a + (k - 1) * ((z - a) / 40.0e0) AS lo, CASE WHEN k = 40 THEN z ELSE a + k * ((z - a) / 40.0e0) END AS hi
+  FROM span, range(1, 41) t(k) WHERE z > a
+  UNION ALL SELECT 1, a, z FROM span WHERE z = a
 )
-SELECT bins.bin,
-  CASE WHEN hi_all = lo_all THEN lo_all ELSE lo_all + (bins.bin - 1) * ((hi_all - lo_all) / 40.0e0) END AS lo,
-  CASE WHEN hi_all = lo_all THEN lo_all WHEN bins.bin = 40 THEN hi_all
-       ELSE lo_all + bins.bin * ((hi_all - lo_all) / 40.0e0) END AS hi,
-  coalesce(counted.n, 0) AS n
-FROM bins LEFT JOIN counted ON counted.bin = bins.bin ORDER BY bins.bin
+SELECT CAST(bin AS INTEGER) AS bin, lo, hi, count(m) AS n
+FROM edges LEFT JOIN taken ON m >= lo AND (m < hi OR m = hi AND hi = (SELECT z FROM span))
+GROUP BY ALL ORDER BY bin
 """
 
 EFFICIENCY_VS_HEATER_SQL = f"""
 SELECT coalesce(e.temp_band, h.temp_band) AS temp_band, e.avg_soc_pct_per_km, h.avg_heater_kw
-FROM ({EFFICIENCY_BY_TEMP_SQL}) e FULL OUTER JOIN ({HVAC_BY_TEMP_SQL}) h ON e.temp_band = h.temp_band
+FROM ({EFFICIENCY_BY_TEMP_SQL}) e FULL OUTER JOIN hvac_by_temp h ON e.temp_band = h.temp_band
 ORDER BY 1
 """
 
 SHOWCASE_SESSION_SQL = f"""
-SELECT s.session_key FROM ({SESSION_SUMMARY_SQL}) s JOIN ({SESSION_EFFICIENCY_SQL}) e ON e.session_key = s.session_key
+SELECT s.session_key FROM session_summary s JOIN session_efficiency e ON e.session_key = s.session_key
 WHERE e.engine_type = 'EV' AND s.distance_km > 5 AND e.soc_drop_pct > 8 AND s.n_pings > 200
 ORDER BY s.n_pings DESC, s.session_key LIMIT 1
 """
 
 DISCHARGE_CURVE_SQL = f"""
-SELECT ts_ms / 60000.0e0 AS minutes, hv_soc_pct FROM ({SILVER_PINGS_SQL})
+SELECT ts_ms / 60000.0e0 AS minutes, hv_soc_pct FROM silver_pings
 WHERE session_key IN ({SHOWCASE_SESSION_SQL}) AND hv_soc_pct IS NOT NULL
 ORDER BY ts_ms NULLS LAST, load_seq
 """

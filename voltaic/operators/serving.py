@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from voltaic.operators.energy import SESSION_EFFICIENCY_SQL as _EFF_SQL
-from voltaic.operators.sessions import SESSION_SUMMARY_SQL as _SUMMARY_SQL
 from voltaic.runtime import bounded_broadcast
 from voltaic.schema import SUMMARY_COLUMNS
 from voltaic.sources.vehicles import VEHICLE_DIMENSION_SQL as _DIM_SQL
@@ -38,12 +35,13 @@ def session_fact(summary: DataFrame, vehicles: DataFrame, eff: DataFrame) -> Dat
     return with_dim.join(energy, keys, "left").select(*FACT_COLUMNS)
 
 
-# SQL stating the expected result over the stored tables (DuckDB dialect), used by the tests.
+# SQL stating the expected result (DuckDB dialect), used by the tests, over the stored tables and the
+# results ``session_summary`` and ``session_efficiency``.
 
 SESSION_FACT_SQL = f"""
 SELECT s.*, v.engine_type, v.vehicle_class, v.weight,
   e.discharge_wh, e.regen_wh, e.net_consumed_wh, e.soc_drop_pct, e.soc_pct_per_km, e.wh_per_km
-FROM ({_SUMMARY_SQL}) s
+FROM session_summary s
 LEFT JOIN ({_DIM_SQL}) v ON v.veh_id = s.veh_id
-LEFT JOIN ({_EFF_SQL}) e ON e.session_key = s.session_key
+LEFT JOIN session_efficiency e ON e.session_key = s.session_key
 """

@@ -10,26 +10,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltaic.operators import energy, quality, reports, serving, sessions
-from voltaic.operators.ordered import MAX_UNCHUNKED_GROUP_ROWS, largest_group
-from voltaic.runtime import checkpoint_root
-from voltaic.schema import EFFICIENCY_COLUMNS, TRIP_KEY
+from voltaic.schema import EFFICIENCY_COLUMNS
 from voltaic.sources.rules import RangeRule, load_rules
 from voltaic.sources.tables import read_table
 from voltaic.sources.vehicles import vehicle_dimension
 
 
-def choose_chunks(bronze: DataFrame) -> tuple[int | None, int | None]:
-    """Chunk widths (time, load) for ordered scans: chunked only when a trip, or
-    the sequence of pings without a session key, is too big for one task."""
-    loose = F.col("veh_id").isNull() | F.col("trip").isNull()
-    if largest_group(bronze, TRIP_KEY, loose) > MAX_UNCHUNKED_GROUP_ROWS:
-        return sessions.TIME_CHUNK_MS, quality.LOAD_CHUNK
-    return None, None
-
-
 class FleetTables:
     """Lazily derived tables of the quality, session, energy and serving layers."""
 
@@ -73,51 +61,25 @@ class FleetTables:
     # quality layer
     @cached_property
     def quality(self) -> quality.QualityResult:
-        return quality.QualityResult(self.bronze, self.rules, self.load_chunk)
+        return quality.QualityResult(self.bronze, self.rules)
 
     @property
     def scorecard(self) -> DataFrame:
         return self.quality.scorecard
 
     # session layer
-    @cached_property
-    def chunks(self) -> tuple[int | None, int | None]:
-        """Chunk widths for the time-ordered and load-ordered scans.
-
-        One narrow aggregate measures the largest trip (and the sequence of
-        pings without a session key). Only when one is too big for a single
-        task are the scans chunked; otherwise each trip is one window.
-        """
-        return choose_chunks(self.bronze)
-
-    @property
-    def time_chunk(self) -> int | None:
-        return self.chunks[0]
-
-    @property
-    def load_chunk(self) -> int | None:
-        return self.chunks[1]
-
     @cached_property
     def silver(self) -> DataFrame:
-        return sessions.silver_pings(self.bronze, self.gap_ms, self.time_chunk)
+        return sessions.silver_pings(self.bronze, self.gap_ms)
 
     @cached_property
-    def shared_silver(self) -> DataFrame:
-        """Silver computed once and checkpointed for plans that read it in several branches.
-
-        Each branch prunes columns differently, so without this Spark would
-        shuffle the pings once per branch. The checkpoint lands in the shared
-        checkpoint folder and keeps the trip partitioning, so later windows
-        and aggregates on the trip need no further exchange.
-        """
-        checkpoint_root(self.spark)
-        silver = sessions.silver_pings(self.bronze, self.gap_ms, self.time_chunk, keep_chunks=True)
-        return silver.checkpoint(eager=True)
+    def stepped_silver(self) -> DataFrame:
+        """Silver that keeps each ping's path step, so a summary needs no further window."""
+        return sessions.silver_pings(self.bronze, self.gap_ms, keep_chunks=True)
 
     @cached_property
     def summary(self) -> DataFrame:
-        return sessions.session_summary(self.shared_silver, self.time_chunk)
+        return sessions.session_summary(self.stepped_silver)
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -126,7 +88,7 @@ class FleetTables:
     # energy layer
     @cached_property
     def battery(self) -> DataFrame:
-        return energy.battery_pings(self.shared_silver, self.vehicles)
+        return energy.battery_pings(self.silver, self.vehicles)
 
     @cached_property
     def efficiency_with_trip(self) -> DataFrame:
@@ -142,7 +104,7 @@ class FleetTables:
 
     @cached_property
     def hvac(self) -> DataFrame:
-        return energy.hvac_by_temp(self.shared_silver, self.vehicles)
+        return energy.hvac_by_temp(self.silver, self.vehicles)
 
     @cached_property
     def by_drivetrain(self) -> DataFrame:

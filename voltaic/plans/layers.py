@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from voltaic.operators import energy, quality, serving, sessions
 from voltaic.operators.ingest import ingest_summary
-from voltaic.plans.fleet import choose_chunks
 from voltaic.schema import EFFICIENCY_COLUMNS, SILVER_COLUMNS
 from voltaic.sources.landing import Landed
 from voltaic.sources.rules import RangeRule
@@ -86,7 +85,7 @@ def quality_layer(store: TableStore, rules: list[RangeRule], bronze: DataFrame |
     ``bronze`` defaults to the stored bronze table.
     """
     bronze = _stored_bronze(store) if bronze is None else bronze
-    q = quality.QualityResult(bronze, rules, choose_chunks(bronze)[1])
+    q = quality.QualityResult(bronze, rules)
     counts = store.write("dq_counts", q.counts)
     store.write("dq_structural", quality_structural(counts))
     dropout = store.write("dq_dropout", q.dropout)
@@ -111,13 +110,12 @@ def sessionize_layer(
 ) -> DataFrame:
     """Silver pings, the session summary, trip validation and the split headline."""
     bronze = _stored_bronze(store) if bronze is None else bronze
-    time_chunk = choose_chunks(bronze)[0]
     # Silver with its trip partitioning and path steps feeds both the stored table and
     # the summary; it is kept for the job so the pings are shuffled once.
-    rich = sessions.silver_pings(bronze, gap_ms, time_chunk, keep_chunks=True).persist(StorageLevel.MEMORY_AND_DISK)
+    rich = sessions.silver_pings(bronze, gap_ms, keep_chunks=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write("silver", rich.select(*SILVER_COLUMNS))
-        summary = store.write("silver_sessions", sessions.session_summary(rich, time_chunk))
+        summary = store.write("silver_sessions", sessions.session_summary(rich))
     finally:
         rich.unpersist()
     validation = store.write("silver_trip_validation", sessions.trip_validation(summary))

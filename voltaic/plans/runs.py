@@ -88,17 +88,17 @@ def duplicate_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return quality.out_of_order_checks(t.bronze, t.load_chunk)
+    return quality.out_of_order_checks(t.bronze)
 
 
 def null_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return quality.null_runs(t.bronze, t.load_chunk)
+    return quality.null_runs(t.bronze)
 
 
 def dropout_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return quality.dropout_stats(t.bronze, t.load_chunk)
+    return quality.dropout_stats(t.bronze)
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +140,12 @@ def null_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_first_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return sessions.dedup_first(t.bronze, by_trip_window=t.time_chunk is None)
+    return sessions.dedup_first(t.bronze)
 
 
 def mask_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return sessions.mask_out_of_range(sessions.dedup_first(t.bronze, by_trip_window=t.time_chunk is None))
+    return sessions.mask_out_of_range(sessions.dedup_first(t.bronze))
 
 
 def silver_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return sessions.session_gap_sensitivity(t.bronze, chunk_ms=t.time_chunk)
+    return sessions.session_gap_sensitivity(t.bronze)
 
 
 def sessions_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +265,7 @@ def showcase_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discharge_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return reports.discharge_curve(t.shared_silver, t.showcase())
+    return reports.discharge_curve(t.silver, t.showcase())
 
 
 def position_sample(spark: SparkSession, data_dir: str) -> DataFrame:

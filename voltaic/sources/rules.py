@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from voltaic.schema import DOUBLE_COLUMNS
 
-# A rules table larger than this is a configuration error, not data.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class RangeRule:
@@ -32,11 +29,8 @@ def load_rules(rules: DataFrame) -> list[RangeRule]:
     rows = (
         rules.filter(F.col("column_name").isin(*DOUBLE_COLUMNS))
         .select("column_name", F.col("min_value").cast("double"), F.col("max_value").cast("double"))
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} range rules")
     return [RangeRule(i, r[0], r[1], r[2]) for i, r in enumerate(rows)]
 
 

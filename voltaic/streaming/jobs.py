@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import energy, quality, sessions
-from voltaic.plans.fleet import choose_chunks
 from voltaic.runtime import bounded_broadcast
 from voltaic.schema import EFFICIENCY_COLUMNS, SCORECARD_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS
 from voltaic.sources.rules import RangeRule
@@ -38,9 +37,8 @@ def session_summary_stream(
     log = UpsertLog(spark, os.path.join(work_dir, "session_summary"))
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        time_chunk = choose_chunks(rows)[0]
-        silver = sessions.silver_pings(rows, chunk_ms=time_chunk, keep_chunks=True)
-        log.write(sessions.session_summary(silver, time_chunk), batch, batch_id)
+        silver = sessions.silver_pings(rows, keep_chunks=True)
+        log.write(sessions.session_summary(silver), batch, batch_id)
 
     run_trip_stream(spark, source, work_dir, recompute, n_buckets)
     return log.read(SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
@@ -59,14 +57,13 @@ def session_energy_stream(
     dim = bounded_broadcast(battery_vehicles(vehicles).select("veh_id", "engine_type"))
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        time_chunk = choose_chunks(rows)[0]
-        silver = sessions.silver_pings(rows, chunk_ms=time_chunk, keep_chunks=True)
+        silver = sessions.silver_pings(rows, keep_chunks=True)
         battery = (
             silver.select(*SILVER_COLUMNS)
             .filter(F.col("hv_voltage_v").isNotNull() & F.col("hv_current_a").isNotNull())
             .join(dim, "veh_id")
         )
-        eff = energy.session_efficiency_with_trip(battery, sessions.session_summary(silver, time_chunk))
+        eff = energy.session_efficiency_with_trip(battery, sessions.session_summary(silver))
         log.write(eff, batch, batch_id)
 
     run_trip_stream(spark, source, work_dir, recompute, n_buckets)
@@ -105,9 +102,8 @@ def file_quality_stream(
         return quality.scorecard_from_counts(counts, dropout, rules).select(*SCORECARD_COLUMNS)
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        load_chunk = choose_chunks(rows)[1]
-        counts = quality.file_counts(rows, rules, extra_keys=["veh_id", "trip"], chunk=load_chunk)
-        parts = quality.dropout_parts(quality.null_runs(rows, load_chunk), extra_keys=["veh_id", "trip"])
+        counts = quality.file_counts(rows, rules, extra_keys=["veh_id", "trip"])
+        parts = quality.dropout_parts(quality.null_runs(rows), extra_keys=["veh_id", "trip"])
         counts_log.write(counts, batch, batch_id)
         drop_log.write(parts, batch, batch_id)
         finalize().write.mode("overwrite").parquet(card_path)
@@ -134,7 +130,7 @@ def dropout_alert_stream(
     alerts_path = os.path.join(work_dir, "alerts")
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        long_runs = quality.null_runs(rows, choose_chunks(rows)[1]).filter(F.col("run_len") >= min_len)
+        long_runs = quality.null_runs(rows).filter(F.col("run_len") >= min_len)
         if _path_exists(spark, alerts_path):
             seen = (
                 spark.read.schema(RUNS_SCHEMA + ", _batch bigint")
