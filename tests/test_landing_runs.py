@@ -1,17 +1,17 @@
 """Landing jobs against a plain re-parse of the delivered lines, and the merge laws."""
 
+import datetime
 import math
 import re
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-import _checks.voltaic.landing_runs as landing_runs
-from _checks.voltaic.deliveries import write_delivery_files
-from voltaic.plans.bronze import merge_deliveries, read_bronze
+from voltaic.plans import runs
+from voltaic.plans.bronze import latest_deliveries, merge_lines, read_bronze, read_current, write_bronze
 from voltaic.plans.layers import TableStore
 from voltaic.runtime import scratch_dir
-from voltaic.schema import CSV_HEADERS, DATA_COLUMN_TYPES, DATA_COLUMNS
+from voltaic.schema import CSV_HEADERS, DATA_COLUMN_TYPES, DATA_COLUMNS, bronze_schema
 from voltaic.sources.tables import read_table
 
 INTEGRAL = re.compile(r"^[+-]?[0-9]+(\.0*)?$")
@@ -62,14 +62,14 @@ def _eq(a, b):
 def test_landing_equals_plain_parse(spark, sf_dir):
     lines = read_table(spark, sf_dir, "ping_lines").toPandas()
     want = _expected_rows(lines)
-    got = {(r.source_path, r.line_no): [r[c] for c in DATA_COLUMNS] for r in landing_runs.land_weekly_logs(spark, sf_dir).collect()}
+    got = {(r.source_path, r.line_no): [r[c] for c in DATA_COLUMNS] for r in runs.land_weekly_logs(spark, sf_dir).collect()}
     assert set(got) == set(want)
     bad = [k for k in want if not all(_eq(a, b) for a, b in zip(got[k], want[k]))]
     assert not bad, (bad[:3], [(got[k], want[k]) for k in bad[:1]])
 
 
 def test_reject_accounting_adds_up(spark, sf_dir):
-    acc = landing_runs.reject_accounting(spark, sf_dir).toPandas()
+    acc = runs.reject_accounting(spark, sf_dir).toPandas()
     lines = read_table(spark, sf_dir, "ping_lines").groupBy("source_path").count().toPandas()
     merged = acc.merge(lines, on="source_path")
     assert (merged["n_lines"] == merged["count"]).all()
@@ -77,8 +77,8 @@ def test_reject_accounting_adds_up(spark, sf_dir):
 
 
 def test_dev_sample_is_a_prefix_subset(spark, sf_dir):
-    sample = landing_runs.dev_sample_landing(spark, sf_dir)
-    full = landing_runs.land_weekly_logs(spark, sf_dir)
+    sample = runs.dev_sample_landing(spark, sf_dir)
+    full = runs.land_weekly_logs(spark, sf_dir)
     paths = sorted(r[0] for r in full.select("source_path").distinct().collect())
     assert sorted(r[0] for r in sample.select("source_path").distinct().collect()) == paths[:3]
     keys = ["source_path", "line_no"]
@@ -87,33 +87,50 @@ def test_dev_sample_is_a_prefix_subset(spark, sf_dir):
 
 def test_merge_is_idempotent_and_replaces_whole_files(spark, sf_dir):
     store = TableStore(spark, scratch_dir(spark, "merge-test"))
-    from voltaic.plans.bronze import write_bronze
-
-    pings = read_table(spark, sf_dir, "pings")
-    write_bronze(store, pings, replace_all=True)
-    root = write_delivery_files(spark, sf_dir)
-    merge_deliveries(spark, store, root)
-    first = read_bronze(store).select("source_file", *DATA_COLUMNS)
-    n1 = first.count()
-    changed = merge_deliveries(spark, store, root)
-    assert changed.count() == 0
-    second = read_bronze(store).select("source_file", *DATA_COLUMNS)
-    assert second.count() == n1 and first.exceptAll(second).count() == 0
-    # Row-count law: untouched pings rows plus rows landed from each file's latest delivery.
-    latest = spark.read.parquet(store.path("deliveries")).select("source_path", "source_file")
-    landed = landing_runs.land_weekly_logs(spark, sf_dir).join(latest, ["source_path", "source_file"], "left_semi")
-    untouched = pings.join(latest.select("source_file"), "source_file", "left_anti")
-    assert n1 == untouched.count() + landed.count()
-    # No file mixes deliveries: every replaced file's rows came from one landing.
-    assert read_bronze(store).filter(F.col("load_seq") > pings.agg(F.max("load_seq")).first()[0]).select(
-        "source_file"
-    ).distinct().count() == latest.count() - latest.join(landed.select("source_file").distinct(), "source_file", "left_anti").count()
+    pings, lines = read_table(spark, sf_dir, "pings"), read_table(spark, sf_dir, "ping_lines")
+    write_bronze(store, pings)
+    delivered = {r.source_file: r.source_path for r in merge_lines(store, lines).collect()}
+    first = sorted(map(str, read_bronze(store).collect()))
+    assert merge_lines(store, lines).count() == 0
+    assert sorted(map(str, read_bronze(store).collect())) == first
+    landed = runs.land_weekly_logs(spark, sf_dir).filter(F.col("source_path").isin(*delivered.values()))
+    untouched = pings.filter(~F.col("source_file").isin(*delivered))
+    assert len(first) == untouched.count() + landed.count()
 
 
-def test_landing_stream_keeps_latest_delivery_of_each_file(spark, sf_dir):
-    from voltaic.plans.bronze import latest_deliveries
+def test_a_correction_without_rows_leaves_none(spark):
+    """Made-up deliveries: two rows, then a header alone; and a stored file that gets such a correction."""
+    header = ",".join(CSV_HEADERS)
+    row = ",".join(["1"] * len(CSV_HEADERS))
+
+    def delivery(day, *texts):
+        at = datetime.datetime(2025, 1, day)
+        return [(f"2025/01/{day:02}/A.csv", "A.csv", n, text, at) for n, text in enumerate(texts, 1)]
+
+    schema = "source_path string, source_file string, line_no long, line string, received_at timestamp"
+    early, late = (spark.createDataFrame(x, schema) for x in (delivery(6, header, row + "\r", row, "junk"), delivery(9, header)))
+    for target in ("bronze", "landed"):
+        store = TableStore(spark, scratch_dir(spark, "empty-correction"))
+
+        def read(name=target):
+            return read_current(store, name, "source_file string", target).count()
+
+        assert read() == 0
+        merge_lines(store, early, target)
+        assert (read(), read(f"{target}_quarantine")) == (2, 1)
+        merge_lines(store, late, target)
+        merge_lines(store, early, target)
+        assert (read(), read(f"{target}_quarantine")) == (0, 0)
 
-    got = landing_runs.stream_land_weekly_files(spark, sf_dir)
+
+def test_empty_bronze_can_be_read(spark):
+    store = TableStore(spark, scratch_dir(spark, "empty-bronze"))
+    write_bronze(store, spark.createDataFrame([], bronze_schema()))
+    assert read_bronze(store).count() == 0
+
+
+def test_landing_stream_keeps_latest_delivery_of_each_file(spark, sf_dir):
+    got = runs.stream_land_weekly_files(spark, sf_dir)
     latest = latest_deliveries(read_table(spark, sf_dir, "ping_lines")).select("source_path")
-    want = landing_runs.land_weekly_logs(spark, sf_dir).join(latest, "source_path", "left_semi").select(*got.columns)
+    want = runs.land_weekly_logs(spark, sf_dir).join(latest, "source_path", "left_semi").select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

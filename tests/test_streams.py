@@ -3,10 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-import _checks.voltaic.streams as streams
 from voltaic.operators import quality
 from voltaic.plans import runs
+from voltaic.plans.bronze import merge_lines, read_bronze, write_bronze
+from voltaic.plans.fleet import FleetTables
+from voltaic.plans.layers import TableStore
+from voltaic.runtime import scratch_dir
 from voltaic.sources.tables import read_table
+from voltaic.streaming import jobs
+from voltaic.streaming.trips import ping_stream
 
 PAIRS = {
     "streaming_session_summary": runs.session_summary,
@@ -22,50 +27,30 @@ def _same(a, b):
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_stream_equals_batch(spark, sf_dir, name):
-    assert _same(getattr(streams, name)(spark, sf_dir), PAIRS[name](spark, sf_dir))
+    assert _same(getattr(runs, name)(spark, sf_dir), PAIRS[name](spark, sf_dir))
 
 
 def test_dropout_alerts_equal_long_runs(spark, sf_dir):
-    got = streams.dropout_run_alerts(spark, sf_dir)
+    got = runs.dropout_run_alerts(spark, sf_dir)
     want = quality.null_runs(read_table(spark, sf_dir, "pings")).filter(F.col("run_len") >= 100)
     assert _same(got, want)
 
 
 def test_stream_resumes_after_a_stop(spark, sf_dir):
-    """Stop after part of the files, add the rest, restart on the same folder: same final table."""
-    import os
-
-    from voltaic.runtime import scratch_dir
-    from voltaic.streaming import jobs
-    from voltaic.streaming.trips import ping_stream
-
-    src = streams.write_ping_chunks(spark, sf_dir, n_chunks=4)
-    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
-    first_dir = scratch_dir(spark, "resume-src")
-    os.makedirs(first_dir)
-    for f in files[:2]:
-        os.link(os.path.join(src, f), os.path.join(first_dir, f))
-    work = scratch_dir(spark, "resume-work")
-    jobs.session_summary_stream(spark, ping_stream(spark, first_dir, 1), work, 8)
-    for f in files[2:]:
-        os.link(os.path.join(src, f), os.path.join(first_dir, f))
-    final = jobs.session_summary_stream(spark, ping_stream(spark, first_dir, 1), work, 8)
+    """Stop after half of the pings, add the rest, restart on the same folder: same final table."""
+    source, work = scratch_dir(spark, "resume-source"), scratch_dir(spark, "resume-work")
+    pings = read_table(spark, sf_dir, "pings")
+    middle = pings.approxQuantile("load_seq", [0.5], 0.01)[0]
+    for half in (F.col("load_seq") < middle, F.col("load_seq") >= middle):
+        pings.filter(half).repartition(2).write.mode("append").parquet(source)
+        final = jobs.session_summary_stream(spark, ping_stream(spark, source, 1), work, 8)
     assert _same(final, runs.session_summary(spark, sf_dir))
 
 
 def test_full_refresh_equals_headline_over_merged_bronze(spark, sf_dir):
-    import _checks.voltaic.landing_runs as landing_runs
-    from _checks.voltaic.deliveries import write_delivery_files
-    from voltaic.plans.bronze import merge_deliveries, read_bronze, write_bronze
-    from voltaic.plans.fleet import FleetTables
-    from voltaic.plans.layers import TableStore
-    from voltaic.runtime import scratch_dir
-    from voltaic.sources.tables import read_table
-
-    got = landing_runs.full_refresh(spark, sf_dir)
     store = TableStore(spark, scratch_dir(spark, "refresh-check"))
-    write_bronze(store, read_table(spark, sf_dir, "pings"), replace_all=True)
-    merge_deliveries(spark, store, write_delivery_files(spark, sf_dir))
+    write_bronze(store, read_table(spark, sf_dir, "pings"))
+    merge_lines(store, read_table(spark, sf_dir, "ping_lines"))
     t = FleetTables.from_dir(spark, sf_dir)
     want = FleetTables(spark, read_bronze(store), t.vehicles, t.rules).by_temp
-    assert _same(got, want)
+    assert _same(runs.full_refresh(spark, sf_dir), want)

@@ -2,49 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic.plans import layers
-from voltaic.plans.bronze import merge_deliveries, read_bronze
+from voltaic.plans.bronze import merge_lines, read_bronze
 from voltaic.plans.layers import TableStore
-from voltaic.sources.landing import land_files, list_delivery_files
+from voltaic.sources.landing import land_lines
 from voltaic.sources.rules import RangeRule
 
 LAYERS = ["quality", "sessions", "energy", "export"]
 
 
-def land_weekly_logs(spark: SparkSession, landing_root: str, store: TableStore) -> DataFrame:
-    """Land every delivery under ``landing_root`` as the new bronze; return the landed rows."""
-    return layers.write_landing(store, land_files(spark, landing_root))
+def land_weekly_logs(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Land all delivered lines as the new bronze; return the landed rows.
+
+    ``lines`` come from :func:`voltaic.sources.landing.read_delivery_lines`, or from
+    a table of such lines.
+    """
+    return layers.write_landing(store, land_lines(lines))
 
 
-def dev_sample_landing(spark: SparkSession, landing_root: str, store: TableStore, n: int | None = 3) -> DataFrame:
-    """Land only the first ``n`` delivered files in path order (all when ``n`` is 0 or None).
+def dev_sample_landing(lines: DataFrame, store: TableStore, n: int | None = 3) -> DataFrame:
+    """Land only the first ``n`` deliveries in path order (all when ``n`` is 0 or None).
 
-    The stored bronze is replaced, not appended to. Paths are listed by
-    Spark's file index on the driver, as any file scan does.
+    The stored bronze is replaced, not appended to.
     """
-    paths = list_delivery_files(spark, landing_root)
     if n:
-        paths = paths[:n]
-    return layers.write_landing(store, land_files(spark, landing_root, paths))
-
-
-def reject_accounting(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Lines, accepted rows and rejects per delivery."""
-    return land_files(spark, landing_root).accounting
+        first = lines.select("source_path").distinct().orderBy("source_path").limit(n)
+        lines = lines.join(F.broadcast(first), "source_path", "left_semi")
+    return layers.write_landing(store, land_lines(lines))
 
 
 def full_refresh(
-    spark: SparkSession,
     store: TableStore,
-    landing_root: str,
+    lines: DataFrame,
     vehicles: DataFrame,
     rules: list[RangeRule],
 ) -> DataFrame:
     """Merge new deliveries into bronze, then rebuild every later layer; return the headline table."""
-    merge_deliveries(spark, store, landing_root)
+    merge_lines(store, lines)
     bronze = read_bronze(store)
     layers.quality_layer(store, rules, bronze)
     layers.sessionize_layer(store, bronze=bronze)

@@ -160,7 +160,7 @@ def write_landing(store: TableStore, landed: Landed) -> DataFrame:
     from voltaic.plans.bronze import read_bronze, write_bronze
 
     rows = store.write("landed", landed.rows)
-    write_bronze(store, rows, replace_all=True)
+    write_bronze(store, rows)
     store.write("quarantine", landed.quarantine)
     acc = store.write("landing_accounting", landed.accounting)
     store.write("landing_report", landing_report(read_bronze(store), acc))

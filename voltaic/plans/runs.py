@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import energy, ingest, quality, reports, sessions
 from voltaic.plans.fleet import FleetTables
+from voltaic.runtime import scratch_dir
 from voltaic.sources.rules import rules_validation as _rules_validation
 from voltaic.sources.tables import read_table
 from voltaic.sources.vehicles import vehicle_dimension as _vehicle_dimension
@@ -328,14 +329,120 @@ def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_from_stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun the quality layer alone from the stored bronze (the ``pings`` table)."""
+    """Store bronze, then rerun the quality layer alone from what is stored, as after a stop."""
+    from voltaic.plans.bronze import write_bronze
     from voltaic.plans.jobs import rerun_layer
 
     t = _tables(spark, data_dir)
-    return rerun_layer(_store(spark, "restart"), "quality", t.vehicles, t.rules, bronze=t.bronze)
+    store = _store(spark, "restart")
+    write_bronze(store, t.bronze)
+    return rerun_layer(store, "quality", t.vehicles, t.rules)
 
 
 def chart_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from voltaic.plans.jobs import chart_data_refresh as refresh
 
     return refresh(_store(spark, "charts"), _tables(spark, data_dir))
+
+
+# landing of delivered lines
+
+
+def land_weekly_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every delivered line."""
+    from voltaic.plans import jobs
+
+    return jobs.land_weekly_logs(read_table(spark, data_dir, "ping_lines"), _store(spark, "land"))
+
+
+def dev_sample_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the first three deliveries, for a development run."""
+    from voltaic.plans import jobs
+
+    return jobs.dev_sample_landing(read_table(spark, data_dir, "ping_lines"), _store(spark, "sample"))
+
+
+def reject_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, accepted rows and rejects per delivery."""
+    from voltaic.sources.landing import land_lines
+
+    return land_lines(read_table(spark, data_dir, "ping_lines")).accounting
+
+
+def _merged(spark: SparkSession, data_dir: str, name: str):
+    from voltaic.plans.bronze import write_bronze
+
+    store = _store(spark, name)
+    write_bronze(store, _pings(spark, data_dir))
+    return store
+
+
+def bronze_redelivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pings after the delivered files replaced their earlier versions."""
+    from voltaic.plans.bronze import merge_lines, read_bronze
+    from voltaic.schema import DATA_COLUMNS
+
+    store = _merged(spark, data_dir, "upsert")
+    merge_lines(store, read_table(spark, data_dir, "ping_lines"))
+    return read_bronze(store).select("source_file", *DATA_COLUMNS)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline efficiency after new deliveries went through all layers."""
+    from voltaic.plans import jobs
+
+    t = _tables(spark, data_dir)
+    return jobs.full_refresh(_merged(spark, data_dir, "refresh"), read_table(spark, data_dir, "ping_lines"), t.vehicles, t.rules)
+
+
+# streams over the stored tables
+
+
+def _incoming(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder in which a table's rows have arrived as files, for a stream to read."""
+    folder = scratch_dir(spark, f"incoming-{name}")
+    read_table(spark, data_dir, name).write.parquet(folder)
+    return folder
+
+
+def stream_land_weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of each file's latest delivery, landed as a stream."""
+    from voltaic.streaming.landing import LANDED_SCHEMA, land_stream
+
+    lines = spark.readStream.schema(read_table(spark, data_dir, "ping_lines").schema).parquet(_incoming(spark, data_dir, "ping_lines"))
+    return land_stream(lines, _store(spark, "land-stream")).selectExpr(*(c.split()[0] for c in LANDED_SCHEMA.split(", ")))
+
+
+def _ping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from voltaic.streaming.trips import ping_stream
+
+    return ping_stream(spark, _incoming(spark, data_dir, "pings"))
+
+
+def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session summary, kept current while pings stream in."""
+    from voltaic.streaming import jobs
+
+    return jobs.session_summary_stream(spark, _ping_stream(spark, data_dir), scratch_dir(spark, "stream-summary"))
+
+
+def streaming_session_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery energy and efficiency per session, kept current while pings stream in."""
+    from voltaic.streaming import jobs
+
+    t = _tables(spark, data_dir)
+    return jobs.session_energy_stream(spark, _ping_stream(spark, data_dir), t.vehicles, scratch_dir(spark, "stream-energy"))
+
+
+def streaming_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-file quality scorecard, kept current while pings stream in."""
+    from voltaic.streaming import jobs
+
+    return jobs.file_quality_stream(spark, _ping_stream(spark, data_dir), _tables(spark, data_dir).rules, scratch_dir(spark, "stream-quality"))
+
+
+def dropout_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long sensor dropouts, found while pings stream in."""
+    from voltaic.streaming import jobs
+
+    return jobs.dropout_alert_stream(spark, _ping_stream(spark, data_dir), scratch_dir(spark, "stream-alerts"))

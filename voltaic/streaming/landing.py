@@ -20,11 +20,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.plans.bronze import merge_lines
+from voltaic.plans.bronze import merge_lines, read_current
 from voltaic.plans.layers import TableStore
+from voltaic.schema import DATA_COLUMN_TYPES
 from voltaic.sources.landing import lines_from_scan
 
 LANDED_TABLE = "landed"
+LANDED_SCHEMA = "source_path string, source_file string, line_no bigint, " + ", ".join(
+    f"{name} {kind.simpleString()}" for name, kind in DATA_COLUMN_TYPES
+)
 
 
 def delivery_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,32 +49,21 @@ def delivery_stream(spark: SparkSession, landing_root: str, max_files_per_trigge
     )
 
 
-def land_stream(
-    spark: SparkSession,
-    landing_root: str,
-    store: TableStore,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> DataFrame:
-    """Run the landing stream into ``store``; return the landed table after all available files."""
+def land_stream(source: DataFrame, store: TableStore, landing_root: str | None = None, available_now: bool = True) -> DataFrame:
+    """Run the landing stream into ``store``; return the landed rows of each file's latest delivery.
+
+    ``source`` streams text lines of files under ``landing_root``, as
+    :func:`delivery_stream` gives them, or without a root numbered lines with the
+    columns of ``LINE_COLUMNS``. A delivery must arrive whole in one batch.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        scanned = batch.withColumn("mid", F.monotonically_increasing_id())
-        merge_lines(store, lines_from_scan(scanned, landing_root), LANDED_TABLE)
+        if landing_root is not None:
+            batch = lines_from_scan(batch.withColumn("mid", F.monotonically_increasing_id()), landing_root)
+        merge_lines(store, batch, LANDED_TABLE)
 
-    w = (
-        delivery_stream(spark, landing_root, max_files_per_trigger)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", os.path.join(store.root, "_landing_checkpoint"))
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    q = w.start()
-    if not available_now:
-        return spark.read.parquet(store.path(LANDED_TABLE))
-    q.awaitTermination()
-    schema = "source_path string, line_no bigint, source_file string"
-    if not store.exists(LANDED_TABLE):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(store.path(LANDED_TABLE))
+    w = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", os.path.join(store.root, "_landing_checkpoint"))
+    q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
+    if available_now:
+        q.awaitTermination()
+    return read_current(store, LANDED_TABLE, LANDED_SCHEMA)
