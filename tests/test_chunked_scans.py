@@ -67,3 +67,10 @@ def test_load_order_checks_equal_the_replay(spark, tables_dir, pings, chunk):
 def test_first_loaded_copy_stays(spark, tables_dir):
     got = sessions.dedup_first(read_table(spark, tables_dir, "pings"))
     assert diff_rows(got, duck_connection(tables_dir), sessions.DEDUP_FIRST_PINGS_SQL) is None
+
+
+def test_a_trip_that_never_ends_is_rebuilt_like_any_other(spark, tables_dir):
+    table = read_table(spark, tables_dir, "recorder_pings")
+    plain = replay.summaries(replay.label_sessions([r.asDict() for r in table.collect()]))
+    got = {(r.session_key, r.source_file): r.n_pings for r in FleetTables(spark, table).summary.collect() if r.session_key}
+    assert got == {k: s["n_pings"] for k, s in plain.items()}

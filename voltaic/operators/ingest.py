@@ -193,6 +193,37 @@ def late_deliveries(lines: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def verify_deliveries(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Check what arrived of every delivery against what its sender announced.
+
+    ``lines`` are delivered lines, ``manifest`` has ``source_path, sent_lines,
+    sent_crc`` (sum of the CRC-32 of all sent lines). The verdict is
+    ``unannounced``, ``not_received``, ``intact``, ``short`` (fewer lines than
+    sent) or ``altered``. ``resend`` tells which deliveries are needed again:
+    those that are incomplete or changed while no intact one has the same file
+    name. Repeated manifest rows count once.
+    """
+    received = lines.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("received_lines"), F.sum(F.crc32(F.col("line").cast("binary"))).alias("received_crc")
+    )
+    announced = manifest.where("source_path is not null").groupBy("source_path").agg(
+        F.max("sent_lines").alias("sent_lines"), F.collect_set(F.struct("sent_lines", "sent_crc")).alias("sent"), F.lit(True).alias("known")
+    )
+    both = received.join(announced, "source_path", "full").withColumn("received_lines", F.coalesce("received_lines", F.lit(0)))
+    intact = F.exists("sent", lambda m: (m["sent_lines"] == F.col("received_lines")) & (m["sent_crc"] == F.col("received_crc")))
+    verdict = (
+        F.when(F.col("known").isNull(), "unannounced")
+        .when(F.col("received_lines") == 0, "not_received")
+        .when(intact, "intact")
+        .when(F.col("received_lines") < F.col("sent_lines"), "short")
+        .otherwise("altered")
+    )
+    judged = both.withColumn("verdict", verdict).withColumn("file", F.substring_index("source_path", "/", -1))
+    whole = judged.where("verdict = 'intact'").select("file", F.lit(True).alias("whole")).distinct()
+    missing = F.col("verdict").isin("not_received", "short", "altered") & F.col("whole").isNull()
+    return judged.join(whole, "file", "left").select("source_path", "received_lines", "sent_lines", "verdict", missing.alias("resend"))
+
+
 # SQL stating the expected results over the stored tables (DuckDB dialect), used by the tests.
 
 INGEST_SUMMARY_SQL = """

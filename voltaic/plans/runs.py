@@ -345,9 +345,19 @@ def chart_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(_store(spark, "charts"), _tables(spark, data_dir))
 
 
+def hot_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of trial recorders, one of which never ends its trip and sends most pings."""
+    return FleetTables(spark, read_table(spark, data_dir, "recorder_pings")).summary
+
+
 # landing of delivered lines
 
 
+def verify_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery checked against the sender's manifest, and which ones to send again."""
+    return ingest.verify_deliveries(read_table(spark, data_dir, "ping_lines"), read_table(spark, data_dir, "delivery_manifest"))
+
+
 def land_weekly_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every delivered line."""
     from voltaic.plans import jobs
