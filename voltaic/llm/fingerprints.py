@@ -8,6 +8,8 @@ each block, with that block put first as the key, so finds all of them.
 
 from __future__ import annotations
 
+import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltaic.llm.storage import small_slices, stored
+from voltaic.llm.storage import SLICE_BYTES, small_slices, stored
 from voltaic.llm.words import find_words, mix
 from voltaic.runtime import checkpoint_root
 
@@ -83,39 +85,35 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """Add ``next``, the text of the following row by ascending ``doc_id``; after the last, the first.
+    """``doc_id``, ``text`` and ``next``, the text of the following row by ascending id; after the last, the first.
 
-    Rows go to ranges of ids, each with a copy of the row that starts the next
-    range, so texts are shuffled once and no task holds more than a range.
-    Null ids come first; rows of one id are ordered by text.
+    Both texts are given compressed, as :func:`zlib.compress` does, which halves
+    what is shuffled. Rows go to ranges of ids, each with a copy of the row that
+    starts the next range, so texts are shuffled once and no task holds more
+    than a range. Null ids come first; rows of one id have a fixed order.
     """
     spark = docs.sparkSession
     parts = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     at = [i / parts for i in range(parts)]
-    ids = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"))
-    row = ids.agg(F.percentile_approx("doc_id", at, 10 * parts).alias("starts"), F.min("doc_id").alias("first")).first()
-    if row["first"] is None:
-        return docs.withColumn("next", F.lit(None).cast("string"))
-    starts = sorted({*row["starts"], row["first"]})
+    place = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place")
+    row = docs.select(place).agg(F.percentile_approx("place", at, 10 * parts).alias("starts"), F.min("place").alias("first")).first()
+    starts = sorted({*(row["starts"] or []), row["first"] or 0})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array(starts, np.int64)
-        for batch in batches:
+        for batch in small_slices(batches, "text"):
             ids = batch.column("place").to_numpy()
+            texts = pa.array([zlib.compress((t or "").encode(), 4) for t in batch.column("text").to_pylist()], pa.binary())
             part = np.searchsorted(edges, ids, "right") - 1
             opens = np.flatnonzero(edges[part] == ids)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(part), pa.array(np.zeros(len(part), bool))], [*batch.schema.names, "part", "copy"])
-            if len(opens):
-                again = batch.take(pa.array(opens))
+            rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, batch.column("place")], ["doc_id", "text", "place"])
+            for some, to, copy in ((rows, part, False), (rows.take(pa.array(opens)), (part[opens] - 1) % len(edges), True)):
                 yield pa.RecordBatch.from_arrays(
-                    [*again.columns, pa.array((part[opens] - 1) % len(edges)), pa.array(np.ones(len(opens), bool))],
-                    [*again.schema.names, "part", "copy"])
+                    [*some.columns, pa.array(to), pa.array(np.full(len(to), copy))], [*some.schema.names, "part", "copy"])
 
-    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place"))
-    dealt = rows.mapInArrow(deal, "doc_id long, text string, place long, part long, copy boolean")
+    dealt = docs.select("doc_id", "text", place).mapInArrow(deal, "doc_id long, text binary, place long, part long, copy boolean")
     order = Window.partitionBy("part").orderBy("copy", "place", "text")
-    return dealt.withColumn("next", F.lead(F.coalesce("text", F.lit(""))).over(order)).where("not copy").select("doc_id", "text", "next")
+    return dealt.withColumn("next", F.lead("text").over(order)).where("not copy").select("doc_id", "text", "next")
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str, text_col: str, radius: int = 3) -> DataFrame:
@@ -130,19 +128,19 @@ def edited_fingerprints(docs: DataFrame, id_col: str, text_col: str, radius: int
     fingerprint is all zero. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    rows = with_next_text(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    edited = F.expr("concat(substring(text, 1, int(n_chars - n_chars div 2)), substring(next, 1, int(n_chars div 2)))")
-    rows = rows.withColumn("edited", edited)
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
-            prints = [[x.tobytes().hex() for x in fingerprints(batch.column(c))] for c in ("text", "edited", "next")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_chars"), batch.column("edited_sha256"), *map(pa.array, prints)],
-                ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"])
-
-    marked = stored(rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "text", "edited", "next").mapInArrow(
+        for batch in small_slices(batches, "text", SLICE_BYTES // 4):
+            texts, following = ([zlib.decompress(t).decode() for t in batch.column(c).to_pylist()] for c in ("text", "next"))
+            half = [len(t) // 2 for t in texts]
+            edited = [t[:len(t) - h] + n[:h] for t, n, h in zip(texts, following, half)]
+            prints = [[x.tobytes().hex() for x in fingerprints(pa.array(column, pa.string()))] for column in (texts, edited, following)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
+                *map(pa.array, prints)], ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"])
+
+    marked = stored(with_next_text(docs).mapInArrow(
         mark, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, next_fingerprint string"),
         "fingerprints")
     return marked.join(near_fingerprints(marked, radius), "fingerprint", "left").select(
