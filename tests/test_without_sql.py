@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.bands import temp_band
 from voltaic.operators import energy, reports
+from voltaic.plans import runs
 from voltaic.plans.fleet import FleetTables
 from voltaic.plans.jobs import rerun_layer
 from voltaic.plans.layers import MissingInput, TableStore
+from voltaic.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +143,14 @@ def test_cross_file_payload_comparison_edge_cases(spark):
     got = {r.trip: (r.payload_differs, r.first_file, r.n_rows, r.n_files)
            for r in cross_file_duplicates(spark.createDataFrame(rows, bronze_schema())).collect()}
     assert got == {1: (False, "a", 2, 2), 2: (True, "a", 2, 2), 3: (True, "b", 2, 2)}
+
+
+def test_configured_rules_ignore_files_and_repeated_rules(spark, sf_dir, tmp_path):
+    """The same pings dealt over other files, and every rule given twice, change nothing."""
+    moved = str(tmp_path)
+    for name in ("pings", "fleet_ice_hev", "fleet_phev_ev", "dq_rules"):
+        table = read_table(spark, sf_dir, name)
+        table = table.withColumn("source_file", F.concat(F.lit("F"), F.col("load_seq") % 7)) if name == "pings" else table
+        (table.unionByName(table) if name == "dq_rules" else table).write.parquet(f"{moved}/{name}.parquet")
+    rows = runs.efficiency_by_configured_rules(spark, sf_dir).collect()
+    assert rows and runs.efficiency_by_configured_rules(spark, moved).collect() == rows

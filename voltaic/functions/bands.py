@@ -2,7 +2,7 @@
 
 The lower edge of each band is inclusive. A missing or NaN temperature falls
 into the hottest band, as the published tables do; pass ``null_label`` to
-give it a band of its own instead.
+give missing ones a band of their own instead.
 """
 
 from __future__ import annotations
@@ -33,5 +33,5 @@ def temp_band(
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     expr = expr.otherwise(F.lit(labels[-1]))
     if null_label is not None:
-        expr = F.when(c.isNull() | F.isnan(c), F.lit(null_label)).otherwise(expr)
+        expr = F.when(c.isNull(), F.lit(null_label)).otherwise(expr)
     return expr

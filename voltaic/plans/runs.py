@@ -10,6 +10,7 @@ small configuration table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltaic.operators import energy, ingest, quality, reports, sessions
 from voltaic.plans.fleet import FleetTables
@@ -350,6 +351,19 @@ def hot_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return FleetTables(spark, read_table(spark, data_dir, "recorder_pings")).summary
 
 
+def efficiency_by_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline with the rule file's bounds, whole sessions, and unknown temperatures apart."""
+    t = _tables(spark, data_dir)
+    position = {c: sessions.CLEAN_BOUNDS[c] for c in ("lat", "lon")}
+    possible = quality.possible_readings(t.rules)
+    for column, ok in sessions.within_bounds(position).items():
+        possible[column] = possible.get(column, F.lit(True)) & ok
+    silver = sessions.silver_pings(t.bronze, keep_chunks=True, possible=possible)
+    summary = sessions.session_summary(silver, by_file=False)
+    eff = energy.session_efficiency(energy.battery_pings(silver, t.vehicles), summary)
+    return energy.efficiency_by_temp(eff, null_label="6. unknown")
+
+
 # landing of delivered lines
 
 

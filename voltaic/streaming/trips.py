@@ -64,6 +64,12 @@ class TripState:
         self.spark = spark
         self.path = os.path.join(root, "state_pings")
         self.n_buckets = n_buckets
+        # Stored pings lie under their bucket, so a restart must use the same number of buckets.
+        kept = os.path.join(root, "state_buckets")
+        if not _path_exists(spark, kept):
+            spark.range(n_buckets, n_buckets + 1).write.parquet(kept)
+        elif (before := spark.read.schema("id long").parquet(kept).first()[0]) != n_buckets:
+            raise ValueError(f"the stored state has {before} buckets, not {n_buckets}")
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         (
