@@ -11,10 +11,9 @@ never all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,43 +43,62 @@ def _links_of(like: np.ndarray) -> np.ndarray:
         row = new
 
 
-def compare_block(rows: pd.DataFrame, pivots: tuple[int, int], least: float) -> pd.DataFrame:
+def _share_earlier(near: np.ndarray, pivots: tuple[int, int]) -> np.ndarray:
+    """For each vector, which pivots other than these two come before the second of them."""
+    out = np.zeros((len(near), pivots[1] + 1), np.float32)
+    row, col = np.nonzero((near < pivots[1]) & (near != pivots[0]))
+    out[row, near[row, col]] = 1
+    return out
+
+
+def compare_block(
+    node: np.ndarray, copies: np.ndarray, side: np.ndarray, unit: np.ndarray, near: np.ndarray, pivots: tuple[int, int], within: bool, least: float,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links between the two sides of a block, or within its only side.
 
-    Returns a row for each linked vector: how many copies it is linked to, and
+    Returns for each linked vector its id, to how many copies it is linked, and
     one vector of its component. A pair that shares further pivots counts only
     where ``pivots`` are the first two it shares.
     """
-    rows = rows.sort_values("node")
-    first, second = rows[rows["side"] == 0], rows[rows["side"] == 1]
-    within = second.empty
-    second = first if within else second
-    a, b = (np.stack(x["unit"].map(lambda v: np.frombuffer(v, np.float64))) if len(x) else np.zeros((0, 1)) for x in (first, second))
-    if not len(a) or not len(b):
-        return pd.DataFrame({"node": [], "links": [], "other": []}).astype("int64")
-    like = a @ b.T >= least
+    order = np.argsort(node)
+    a = order[side[order] == 0]
+    b = a if within else order[side[order] == 1]
+    like = unit[a] @ unit[b].T >= least
     if within:
         np.fill_diagonal(like, False)
-    like &= ~_share_earlier(first["near"], second["near"], pivots)
-    ids, others = first["node"].to_numpy(), second["node"].to_numpy()
-    label = _links_of(like)
-    mine = pd.DataFrame({"node": ids, "links": like @ second["copies"].to_numpy(), "other": ids[label[:len(ids)]]})
+    if not like.any():
+        return node[:0], copies[:0], node[:0]
+    earlier = _share_earlier(near, pivots)
+    like &= earlier[a] @ earlier[b].T == 0
+    label = node[a][np.minimum(_links_of(like), len(a) - 1)]  # those of unlinked columns are dropped below
+    mine, theirs = like @ copies[b], copies[a] @ like
     if within:
-        return mine[mine["links"] > 0]
-    found = like.any(0)
-    theirs = pd.DataFrame({
-        "node": others[found], "links": (first["copies"].to_numpy() @ like)[found], "other": ids[label[len(ids):][found]]})
-    return pd.concat([mine[mine["links"] > 0], theirs])
-
-
-def _share_earlier(a: pd.Series, b: pd.Series, pivots: tuple[int, int]) -> np.ndarray:
-    """Which pairs share a pivot, other than these two, that comes before the second of them."""
-    def sets(lists: pd.Series) -> np.ndarray:
-        out = np.zeros((len(lists), pivots[1] + 1), np.float32)
-        for i, near in enumerate(lists):
-            out[i, [p for p in near if p < pivots[1] and p != pivots[0]]] = 1
-        return out
-    return sets(a) @ sets(b).T > 0
+        theirs = theirs[:0]
+    links, nodes = np.concatenate([mine, theirs]), np.concatenate([node[a], node[b][:len(theirs)]])
+    return nodes[links > 0], links[links > 0], label[:len(links)][links > 0]
+
+
+def _compare_lists(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Compare each block of rows that follow each other with the same key."""
+    key = ["label", "size", "pair", "i", "j"]
+    left = None
+    for batch in chain(batches, [None]):
+        table = pa.Table.from_batches([x for x in (left, batch) if x is not None and x.num_rows]) if left or batch else None
+        if table is None or not table.num_rows:
+            continue
+        keys = np.stack([table[c].to_numpy().astype(np.int64) for c in key], 1)
+        starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1])
+        # The last block may go on in the next batch.
+        ends = np.concatenate([starts[1:], [len(keys)]]) if batch is None else starts[1:]
+        columns = [table[c].to_numpy() for c in ("node", "copies", "side")]
+        units, near = table["unit"].to_pylist(), np.array(table["near"].to_pylist(), np.int64).reshape(len(keys), -1)
+        found = [
+            compare_block(*(c[a:b] for c in columns), np.frombuffer(b"".join(units[a:b])).reshape(b - a, -1), near[a:b],
+                          divmod(int(keys[a, 2]), PIVOTS), keys[a, 3] == keys[a, 4], least)
+            for a, b in zip(starts.tolist(), ends.tolist()) if b - a > 1]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)], ["node", "links", "other"])
+        left = None if batch is None else table.slice(int(starts[-1])).combine_chunks().to_batches()[0]
 
 
 def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, label_col: str, least: float = 0.93) -> DataFrame:
@@ -138,13 +156,9 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, label_col: st
     members = members.withColumn("i", F.least("own", "with")).withColumn("j", F.greatest("own", "with")).withColumn(
         "side", (F.col("own") > F.col("with")).cast("int"))
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        if key[3] != key[4] and rows["side"].nunique() < 2:
-            rows = rows.iloc[:0]
-        return compare_block(rows, divmod(int(key[2]), PIVOTS), least)
-
-    found = stored(members.select("label", "size", "pair", "i", "j", "side", "node", "copies", "unit", "near").groupBy(
-        "label", "size", "pair", "i", "j").applyInPandas(compare, "node long, links long, other long"), "vector-links")
+    keys = ["label", "size", "pair", "i", "j"]
+    blocks = members.select(*keys, "side", "node", "copies", "unit", "near").repartition(*keys).sortWithinPartitions(*keys)
+    found = stored(blocks.mapInArrow(lambda rows: _compare_lists(rows, least), "node long, links long, other long"), "vector-links")
     groups = smallest_reachable(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.select("label", "vector", "node", "copies").join(counts, "node", "left").join(groups, "node", "left").select(
