@@ -38,8 +38,10 @@ SHORT_LIST = 100
 #: Most documents whose ids are sent to all executors to pick their texts; more are joined by a shuffle.
 PICKED_IDS = 500_000
 
+#: What documents of a list have in common.
+SHARED = ["context", "context_key", "gram"]
 #: 64-bit words of the parity sketch that rules out pairs before their sets are compared.
-SKETCH_WORDS = 8
+SKETCH_WORDS = 32
 #: With how many others a document is compared in each turn; the last turn, 0, compares all that are left.
 TURNS = (3, 50, 0)
 #: Context of the first search, over all documents.
@@ -172,22 +174,19 @@ def _count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _shared_lists(rows: DataFrame) -> DataFrame:
-    """Documents by the n-grams they share within a context, with the length of the list and its centre."""
-    shared = ["context", "context_key", "gram"]
-    me = F.struct(F.xxhash64("doc").alias("order"), "doc", "key", "n")
-    lists = rows.groupBy(*shared).agg(F.count("*").alias("listed"), F.min(me).alias("centre"), F.min("near").alias("all_near"))
-    return stored(rows.join(lists.where("listed > 1 and not all_near").drop("all_near"), shared), "ngram-lists")
+    """The rows whose n-gram also leads another document of the context, unless all of these are near its centre."""
+    repeated = rows.groupBy(*SHARED).agg(F.count("*").alias("listed"), F.min("near").alias("all_near"))
+    return stored(rows.join(repeated.where("listed > 1 and not all_near").select(*SHARED), SHARED, "left_semi"), "ngram-lists")
 
 
 def _pairs_of(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs that share an n-gram and can still be similar enough by their sizes and its place."""
-    shared = ["context", "context_key", "gram"]
-    a = lists.select(*shared, *(F.col(c).alias(f"{c}_a") for c in ("doc", "key", "n", "size", "at", "near")))
-    b = lists.select(*shared, *(F.col(c).alias(f"{c}_b") for c in ("doc", "key", "n", "size", "at", "near")))
+    a = lists.select(*SHARED, *(F.col(c).alias(f"{c}_a") for c in ("doc", "key", "n", "size", "at", "near")))
+    b = lists.select(*SHARED, *(F.col(c).alias(f"{c}_b") for c in ("doc", "key", "n", "size", "at", "near")))
     # The overlap still possible from the shared n-gram on must reach what the similarity asks for.
     enough = (f"2 * {100 + percent} * least(size_a - at_a, size_b - at_b)"
               f" >= {100 + percent} * (size_a + size_b) - {100 - percent} * (n_a + n_b)")
-    pairs = a.join(b, shared).where(
+    pairs = a.join(b, SHARED).where(
         f"doc_a < doc_b and not (near_a and near_b) and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and {enough}")
     return pairs.selectExpr("doc_a a", "key_a ka", "n_a na", "doc_b b", "key_b kb", "n_b nb").distinct()
 
@@ -271,9 +270,12 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
         F.col("n").alias("size"), F.lit(False).alias("near"), F.posexplode("rare").alias("at", "gram"))
     linked = F.expr(f"{100 + percent} * common >= {percent} * (na + nb)")
     lists = _shared_lists(rows)
-    pairs = _can_be_linked(_pairs_of(lists.where(F.col("listed") <= SHORT_LIST), percent), sketches, percent)
+    centre = F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "key", "n")).alias("centre")
+    long_lists = lists.groupBy(*SHARED).agg(F.count("*").alias("listed"), centre).where(F.col("listed") > SHORT_LIST)
+    short = lists.join(long_lists.select(*SHARED), SHARED, "left_anti")
+    pairs = _can_be_linked(_pairs_of(short, percent), sketches, percent)
     # Lists with the same centre go on together: their documents mostly share many n-grams.
-    stars = lists.where((F.col("listed") > SHORT_LIST) & (F.col("doc") != F.col("centre.doc"))).selectExpr(
+    stars = lists.join(long_lists, SHARED).where(F.col("doc") != F.col("centre.doc")).selectExpr(
         "doc a", "key ka", "n na", "centre.doc b", "centre.key kb", "centre.n nb", "true to_centre").distinct()
     pairs, stars = stored(pairs, "ngram-pairs"), stored(stars, "ngram-stars")
     ids = pairs.select("a", "b").unionByName(stars.select("a", "b")).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
