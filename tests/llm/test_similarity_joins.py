@@ -77,3 +77,16 @@ def test_near_vectors_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert np.mean([got[i].component_id == label[i] for i in got]) >= 0.9
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert embedding_dedup.near_vectors(table.limit(0), "vec_id", "embedding", "label").count() == 0
+
+
+def test_links_of_a_group_with_a_third_of_the_vectors(spark):
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=32)
+    vectors = np.concatenate([rng.normal(size=(1600, 32)), centre + 0.2 * rng.normal(size=(800, 32))])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in embedding_dedup.near_vectors(table, "vec_id", "embedding", "label").collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert linked.sum() > 400_000 and all(r.n_links <= linked[i] for i, r in got.items())
+    assert sum(r.n_links for r in got.values()) >= 0.9 * linked.sum()
+    assert {got[i].component_id for i in range(1600, 2400)} == {1600}

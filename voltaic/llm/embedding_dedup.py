@@ -24,6 +24,11 @@ from voltaic.runtime import checkpoint_root
 
 #: Reference points, chosen from the vectors by a hash of their values.
 PIVOTS = 256
+#: Cosine from which a vector is too close to a pivot to be one too. A large group
+#: of near copies would else hold many pivots, and its members few in common.
+CLOSE = 0.8
+#: Vectors that are looked at for pivots at a time.
+DRAWN = 2048
 #: Nearest pivots that describe a vector; two vectors are compared if they share two of them.
 DESCRIBING = 6
 #: Vectors of a list that a task compares with as many others.
@@ -101,6 +106,37 @@ def _compare_lists(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
         left = None if batch is None else table.slice(int(starts[-1])).combine_chunks().to_batches()[0]
 
 
+def _unit(vector: list[float]) -> np.ndarray:
+    v = np.array(vector, np.float64)
+    v = v / np.abs(v).max()
+    return v / np.linalg.norm(v)
+
+
+def spread_pivots(vectors: DataFrame, size: int) -> np.ndarray:
+    """Up to ``PIVOTS`` unit vectors in hash order, leaving out any that is close to one before it.
+
+    ``vectors`` has the columns ``vector``, all of ``size`` components, and ``node``.
+    Each turn draws from those that are close to no pivot yet, until none is left.
+    """
+    points = np.empty((0, size))
+    rest = vectors.select("vector", "node")
+    while True:
+        drawn = rest.orderBy(F.xxhash64("vector"), "node").limit(DRAWN).collect()
+        for row in drawn:
+            unit = _unit(row["vector"])
+            if len(points) < PIVOTS and not (points @ unit >= CLOSE).any():
+                points = np.vstack([points, unit])
+        if len(drawn) < DRAWN or len(points) == PIVOTS:
+            return points
+        taken = vectors.sparkSession.sparkContext.broadcast(points)
+
+        def far(batches: Iterator[pa.RecordBatch], taken=taken) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not (taken.value @ _unit(v.as_py()) >= CLOSE).any() for v in batch.column("vector")], pa.bool_()))
+
+        rest = vectors.select("vector", "node").mapInArrow(far, "vector array<double>, node long")
+
+
 def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, label_col: str, least: float = 0.93) -> DataFrame:
     """Group vectors of one label whose cosine is ``least`` or more.
 
@@ -123,18 +159,13 @@ def near_vectors(vectors: DataFrame, id_col: str, vector_col: str, label_col: st
     distinct = rows.where(usable).groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = stored(distinct, "distinct-vectors")
     size = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    chosen = distinct.where(F.size("vector") == size).orderBy(F.xxhash64("vector"), "node").select("vector").limit(PIVOTS).collect()
-    points = np.array([r["vector"] for r in chosen], np.float64).reshape(len(chosen), size)
-    points /= np.abs(points).max(1, keepdims=True)
-    points = spark.sparkContext.broadcast(points / np.linalg.norm(points, axis=1, keepdims=True))
+    points = spark.sparkContext.broadcast(spread_pivots(distinct.where(F.size("vector") == size), size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, near = [], []
             for vector in batch.column("vector"):
-                v = np.array(vector.as_py(), np.float64)
-                v = v / np.abs(v).max()
-                v /= np.linalg.norm(v)
+                v = _unit(vector.as_py())
                 units.append(v.tobytes())
                 close = points.value[:, :len(v)] @ v if len(v) <= size else np.zeros(len(points.value))
                 near.append(np.sort(np.argsort(-close, kind="stable")[:DESCRIBING]))
