@@ -25,8 +25,6 @@ UNWANTED = (
     "gambling", "jackpot", "keygen", "loan", "loans", "payday", "pharmacy", "pills", "poker", "porn", "replica", "sex", "slots", "spam",
     "torrent", "track", "tracker", "viagra", "warez", "win", "xxx",
 )
-#: Words that keep their own counts: the most frequent ones.
-VOCABULARY = 50_000
 #: Longest word that segmentation looks for.
 LONGEST = 24
 #: How often names are split and words counted anew.
@@ -158,19 +156,16 @@ def judge_urls(pages: DataFrame, id_col: str, url_col: str, rules: list[Rule]) -
         "page_id", "host", "path", F.coalesce("words", F.array().cast("array<string>")).alias("words"), F.coalesce(unwanted, F.lit(False)).alias("unwanted"),
         "row"), "url-words")
     classes = {r["unwanted"]: r["count"] for r in rows.groupBy("unwanted").count().collect()}
-    seen = rows.select("unwanted", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.when(F.col("unwanted"), 1)).alias("bad"), F.count(F.when(~F.col("unwanted"), 1)).alias("good"))
-    seen = seen.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY).collect()
-    bad, good = (sum(r[c] for r in seen) + len(seen) + 1 for c in ("bad", "good"))
-    odds = spark.sparkContext.broadcast({r["word"]: math.log((r["bad"] + 1) / bad) - math.log((r["good"] + 1) / good) for r in seen})
+    seen = stored(rows.select("unwanted", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.when(F.col("unwanted"), 1)).alias("bad"), F.count(F.when(~F.col("unwanted"), 1)).alias("good")), "url-word-counts")
+    size = seen.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("words")).first()
+    bad, good = ((size[c] or 0) + size["words"] + 1 for c in ("bad", "good"))
+    odds = seen.select("word", (F.log((F.col("bad") + 1) / bad) - F.log((F.col("good") + 1) / good)).alias("odds"))
     prior = math.log((classes.get(True, 0) + 1) / (classes.get(False, 0) + 1))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [prior + sum(odds.value.get(w, 0.0) for w in words) if words else 0.0 for words in batch.column("words").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(scores, pa.float64())], [*batch.schema.names[:3], "score"])
-
-    scored = rows.drop("unwanted").mapInArrow(score, "page_id long, host string, path string, score double")
+    scores = rows.select("row", F.explode("words").alias("word")).join(bounded_broadcast(odds, SENT_WORDS), "word").groupBy("row").agg(
+        F.array_sort(F.collect_list("odds")).alias("odds"))  # in order, so that sums are the same in every run
+    score = F.aggregate("odds", F.lit(prior), lambda total, x: total + x)
+    scored = rows.join(scores, "row", "left").select("page_id", "host", "path", F.coalesce(score, F.lit(0.0)).alias("score"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     return scored.select(
         "page_id", "host", "path", rule.alias("rule"),
