@@ -31,14 +31,15 @@ class PieceCounter:
     """Counts greedy longest-match pieces in time linear in the word's length.
 
     ``pieces`` are strings; one that ends with ``</w>`` matches only the end of a
-    word. A word that no sequence of greedy matches covers counts as one
-    unknown piece.
+    word. Where the last greedy piece has no such form, it alone is split so that
+    the word ends in the longest piece that has one. A word that can't be covered
+    so counts as one unknown piece.
     """
 
     def __init__(self, pieces: list[str]):
         self.end = "\u0100"  # no byte
         self.next: list[dict[str, int]] = [{}]
-        whole = [False]
+        whole, self.depth = [False], [0]
         for piece in pieces:
             node = 0
             for c in piece.removesuffix(WORD_END) + self.end * piece.endswith(WORD_END):
@@ -46,8 +47,11 @@ class PieceCounter:
                     self.next[node][c] = len(self.next)
                     self.next.append({})
                     whole.append(False)
+                    self.depth.append(self.depth[node] + 1)
                 node = self.next[node][c]
             whole[node] = node > 0
+        self.whole = whole
+        self.endings: dict[str, int] = {}
         # fail[v]: the node for what remains of v's string after its greedy pieces; -1 if none fits.
         self.fail, self.popped = [-1] * len(whole), [0] * len(whole)
         queue = deque([0])
@@ -65,22 +69,63 @@ class PieceCounter:
                 if at >= 0:
                     self.fail[node], self.popped[node] = self.next[at][c], popped
 
+    def _greedy(self, text: str) -> list[str] | None:
+        """Greedy pieces of a text that doesn't end a word; None if they don't cover it."""
+        out, start = [], 0
+        while start < len(text):
+            node, longest = 0, start
+            for at in range(start, len(text)):
+                node = self.next[node].get(text[at], -1)
+                if node < 0:
+                    break
+                if self.whole[node]:
+                    longest = at + 1
+            if longest == start:
+                return None
+            out.append(text[start:longest])
+            start = longest
+        return out
+
+    def _ends_word(self, text: str) -> bool:
+        node = 0
+        for c in text + self.end:
+            node = self.next[node].get(c, -1)
+            if node < 0:
+                return False
+        return True
+
+    def _split_ending(self, text: str) -> int:
+        """Number of pieces at the end of a word whose last greedy piece must be split; 0 if it can't be."""
+        if text not in self.endings:
+            self.endings[text] = 0
+            *before, last = self._greedy(text) or [""]
+            for cut in range(1, len(last)):
+                head = self._greedy(last[:cut])
+                if head and self._ends_word(last[cut:]):
+                    self.endings[text] = len(before) + len(head) + 1
+                    break
+        return self.endings[text]
+
     def count(self, word: str) -> int:
         """Number of pieces of one word; 0 for an empty one."""
         if not word:
             return 0
         node = total = 0
-        for c in (*word, self.end):
+        for c in word:
             while c not in self.next[node]:
                 total += self.popped[node]
                 node = self.fail[node]
                 if node < 0:
                     return 1
             node = self.next[node][c]
-        while node > 0:
+        settled, rest = total, word[len(word) - self.depth[node]:]
+        while node >= 0 and self.end not in self.next[node]:
             total += self.popped[node]
             node = self.fail[node]
-        return total if node == 0 else 1
+        if node >= 0:
+            return total + 1
+        ending = self._split_ending(rest)
+        return settled + ending if ending else 1
 
 
 def read_pieces(path: str) -> list[str]:
