@@ -42,10 +42,12 @@ _RAW = frozenset(("script", "style", "template", "noscript", "svg", "iframe", "o
 #: Elements that never hold the article.
 _OUTSIDE = frozenset(("aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"))
 _VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
-#: Names of classes and ids, or roles, of parts around an article.
+#: Names of classes and ids, or roles, of parts around an article: whole names or their first part.
+#: Names such as ``has-sidebar`` or ``comments-open`` only say what a page has.
 _AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*"
-    r"|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|\s)(?:(?:site|main|post|entry|global|primary|secondary|top|bottom)[_-]+)?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary"
+    r"|contentinfo|cookies?|consent|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing"
+    r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![_-](?:open|closed|on|off|enabled|disabled|left|right|none)(?:$|\s))(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S)
 _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -65,6 +67,19 @@ class Block:
     text: str = ""
 
 
+def _holds_article(page: str, name: str, at: int) -> bool:
+    """Whether an article or main element begins before the end of the element ``name`` whose content starts at ``at``."""
+    depth = 1
+    for tag in re.compile(rf"<(/?)(article|main|{re.escape(name)})(?=[\s/>])", re.I).finditer(page, at):
+        if not tag[1] and tag[2].lower() in ("article", "main"):
+            return True
+        if tag[2].lower() == name:
+            depth += -1 if tag[1] else 1
+            if not depth:
+                return False
+    return False
+
+
 def _blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order, without the parts around an article."""
     out: list[Block] = []
@@ -112,6 +127,9 @@ def _blocks(page: str) -> list[Block]:
             named = " ".join(next(filter(None, m), "") for m in _NAMES.findall(found[3])) if "=" in found[3] else ""
             around = name in _OUTSIDE or (name == "header" and not article) or (name not in ("html", "body") and (
                 bool(named and _AROUND.search(named)) or bool(found[3] and _HIDDEN.search(found[3]))))
+            # What holds the article is no part around it, but an article may have others in it, such as comments.
+            if around and not left_out and (name == "form" or name not in _OUTSIDE) and all(s[0] != "article" for s in stack):
+                around = not (body or _holds_article(page, name, at))
             # Only elements that change how text is read need to be remembered.
             if body or around:
                 stack.append((name, left_out or around, article or body))
