@@ -3,6 +3,7 @@
 A page is cut at its block-level tags. The first pass judges each block alone,
 by the density of stop words and of links and by its length. Blocks too short
 to judge take the label of the nearest decided neighbours in the second pass.
+Where a page's language has other stop words, length and links alone decide.
 Elements that never hold an article, such as menus and forms, are left out.
 """
 
@@ -55,6 +56,10 @@ _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\
 SHORT, LONG = 70, 200  # characters
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.3, 0.32
 MOST_LINKS = 0.2
+#: Share of stop words in a page's longer blocks below which it is in another language.
+FOREIGN = 0.2
+#: Signs that say about as much as three letters.
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -140,26 +145,44 @@ def _blocks(page: str) -> list[Block]:
     return out
 
 
-def _first_label(block: Block) -> bool | None:
+def _size(text: str) -> int:
+    return len(text) + 2 * len(_DENSE.findall(text))
+
+
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many words are stop words, and how many there are."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?()\"'«»") in STOP_WORDS for w in words), len(words)
+
+
+def _is_foreign(blocks: list[Block]) -> bool:
+    """Whether the page is in a language that ``STOP_WORDS`` doesn't cover."""
+    counts = [_stop_words(b.text) for b in blocks if not b.article and b.linked <= MOST_LINKS * len(b.text) and _size(b.text) >= SHORT]
+    return sum(n for n, _ in counts) < FOREIGN * sum(n for _, n in counts)
+
+
+def _first_label(block: Block, foreign: bool) -> bool | None:
     """Whether a block belongs to the main text, judged alone; None if that can't be told."""
-    size = len(block.text)
-    if block.linked > MOST_LINKS * size:
+    if block.linked > MOST_LINKS * len(block.text):
         return False
     if block.article:
         return True
+    size = _size(block.text)
     if size < SHORT:
         return None
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?()\"'«»") in STOP_WORDS for w in words) / len(words)
-    if stops >= MANY_STOP_WORDS:
+    if foreign:
+        return True
+    found, words = _stop_words(block.text)
+    if found >= MANY_STOP_WORDS * words:
         return True if size > LONG else None
-    return None if stops >= FEW_STOP_WORDS else False
+    return None if found >= FEW_STOP_WORDS * words else False
 
 
 def main_text(page: str) -> str:
     """The blocks of a page's main text, joined by line feeds; empty if there are none."""
     blocks = _blocks(page)
-    first = [_first_label(b) for b in blocks]
+    foreign = _is_foreign(blocks)
+    first = [_first_label(b, foreign) for b in blocks]
     after, later = None, []
     for label in reversed(first):
         after = label if label is not None else after
