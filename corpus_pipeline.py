@@ -29,10 +29,20 @@ def drop_bad_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = ngram_join.similar_groups(docs, "doc_id", "text", width=5, percent=80)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(bounded_broadcast(copies, SENT_DECISIONS), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Rows are told apart by a key of their own, so ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = ngram_join.similar_groups(rows, "_row", "text", width=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = stored(groups, "near-groups")
+    # Members other than the one whose key names the group, and that one.
+    others = groups.where("_row != component_id")
+    members = others.unionByName(others.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    members = members.join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("first"))
+    copies = stored(members.join(first, "component_id").where("_row != first").select("_row"), "near-copies")
+    return rows.join(bounded_broadcast(copies, SENT_DECISIONS), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

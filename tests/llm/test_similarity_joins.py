@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from voltaic.llm import components, embedding_dedup, ngram_join
 
 
@@ -90,3 +91,10 @@ def test_links_of_a_group_with_a_third_of_the_vectors(spark):
     assert linked.sum() > 400_000 and all(r.n_links <= linked[i] for i, r in got.items())
     assert sum(r.n_links for r in got.values()) >= 0.9 * linked.sum()
     assert {got[i].component_id for i in range(1600, 2400)} == {1600}
+
+
+def test_near_copies_are_removed_by_row_where_ids_repeat(spark):
+    copy, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(7, copy), (7, copy), (5, copy), (7, other), (None, third), (9, third), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, copy), (7, other), (9, third), (None, None)], key=str)
