@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm import (
-    embedding_dedup, fingerprints, html_text, mixing, ngram_join, packing, piece_counts, quality, secret_scan, url_filter,
+    embedding_dedup, fingerprints, html_text, mixing, ngram_join, packing, piece_counts, quality, repeated_passages, secret_scan,
+    url_filter,
 )
 from voltaic.sources.tables import read_table
 
@@ -77,3 +78,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences of at most 2,048 ids with little padding."""
     return packing.pack(read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary())
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses when passages of 50 words stay only where they come first."""
+    left = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"), "doc_id", "text", window=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

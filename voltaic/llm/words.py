@@ -29,6 +29,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_EXACT_VALUE = _BYTE_VALUE.copy()
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _BASE = 0x5851F42D4C957F2D  # odd, so it has an inverse modulo 2**64
 _BLOCK = 1 << 20
@@ -56,8 +57,9 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, A-Z taken as a-z."""
+    def hashes(self, fold_case: bool = True) -> np.ndarray:
+        """A 64-bit hash of each word, A-Z taken as a-z unless ``fold_case`` is off."""
+        values = _BYTE_VALUE if fold_case else _EXACT_VALUE
         out = np.empty(len(self.start), np.uint64)
         lo = 0
         while lo < len(out):
@@ -68,7 +70,7 @@ class Words:
             power, inverse = (_POWER, _INVERSE) if size <= _BLOCK else (
                 _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size))
             total = np.zeros(size + 1, np.uint64)
-            np.cumsum(_BYTE_VALUE[self.data[at:at + size]] * power[:size], out=total[1:])
+            np.cumsum(values[self.data[at:at + size]] * power[:size], out=total[1:])
             s, e = self.start[lo:hi] - at, self.end[lo:hi] - at
             out[lo:hi] = (total[e] - total[s]) * inverse[s]
             lo = hi
