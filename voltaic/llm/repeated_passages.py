@@ -193,12 +193,14 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
     runs = marked.join(first, ["doc_id", *same], "left_semi").select("doc_id", "text_key", F.inline("runs"))
     kinds = runs.groupBy("symbol", "content").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"))
     shared = kinds.groupBy("symbol").agg(F.min("lead").alias("lead"), F.max("last").alias("last"), F.count("*").alias("kinds"))
-    found = stored(runs.join(shared.where("lead < last"), "symbol"), "shared-stretches")
+    # Stored before they are joined, so that Spark can split the rows of a very common symbol over tasks.
+    shared = stored(shared.where("lead < last"), "shared-symbols")
+    found = stored(runs.join(shared, "symbol"), "shared-stretches")
     alike = found.where("kinds = 1 and doc_id > lead").select("doc_id", "text_key", "start", (F.col("end") - 1 + window).alias("end"))
     unlike = found.where("kinds > 1").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("symbol", "start", "end")).alias("runs"))
     windows = stored(_windows_of(docs.join(unlike, ["doc_id", "text_key"]), window), "windows")
-    leads = windows.groupBy("symbol", "content").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
-    again = windows.join(leads, ["symbol", "content"]).where("doc_id > lead").select(
+    leads = windows.groupBy("symbol", "content").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"))
+    again = windows.join(stored(leads.where("lead < last"), "shared-windows"), ["symbol", "content"]).where("doc_id > lead").select(
         "doc_id", "text_key", "start", (F.col("start") + window).alias("end"))
     return copies.unionByName(alike).unionByName(again)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltaic.llm import (
     embedding_dedup, fingerprints, html_text, mixing, ngram_join, packing, piece_counts, quality, repeated_passages, secret_scan,
-    url_filter,
+    token_alignment, url_filter,
 )
 from voltaic.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses when passages of 50 words stay only where they come first."""
     left = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"), "doc_id", "text", window=50)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, to carry a model from one to the other."""
+    return token_alignment.align_tokens(
+        read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
