@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm import (
-    embedding_dedup, fingerprints, html_text, mixing, ngram_join, packing, piece_counts, quality, repeated_passages, secret_scan,
-    token_alignment, url_filter,
+    conversations, embedding_dedup, fingerprints, html_text, mixing, ngram_join, packing, piece_counts, prefix_trie, quality,
+    repeated_passages, secret_scan, storage, token_alignment, url_filter,
 )
 from voltaic.sources.tables import read_table
 
@@ -90,3 +90,17 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies match in every document, to carry a model from one to the other."""
     return token_alignment.align_tokens(
         read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beginnings that conversations share, and what keeping each of them once would save.
+
+    A conversation's first turns, up to five, are those of its hundred's first
+    conversation, as in dialogues that start from one template.
+    """
+    own = storage.stored(conversations.turn_sequences(read_table(spark, data_dir, "conversations")), "conversations")
+    template, length = F.col("seq_id") - F.col("seq_id") % 100, F.crc32(F.col("seq_id").cast("string").cast("binary")) % 6
+    trie = prefix_trie.prefix_trie(conversations.graft(own, template, length))
+    return trie.select(
+        F.col("seq_id").alias("conv_id"), "depth", F.col("parent_seq").alias("parent_conv_id"), F.col("n_seqs").alias("n_convs"),
+        "n_children", "n_leaves", F.col("saved").alias("saved_tokens"), F.lower(F.hex("ends")).alias("ends_sha256"))
