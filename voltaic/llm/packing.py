@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voltaic.llm.ranks import with_rank
 from voltaic.llm.storage import small_slices, stored
-from voltaic.llm.token_ids import WordTokenizer
+from voltaic.llm.token_ids import word_tokenizer
 from voltaic.runtime import checkpoint_root
 
 Pattern = tuple[int, list[tuple[int, int]]]
@@ -129,7 +129,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: st
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in small_slices(batches, "text"):
             ids, at = tokenizer.encode(batch.column("text"))
             rows = []

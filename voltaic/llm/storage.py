@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from voltaic.runtime import scratch_dir
 
 SLICE_BYTES = 4 << 20
+#: Rows go to Python in batches of about this size, so that a batch of long texts is no larger than one of short ones.
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -19,6 +21,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then read a finished table: they don't compute it again, and a
     lost executor costs only the tasks it ran.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     path = scratch_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -93,3 +95,9 @@ class WordTokenizer:
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a worker process; its tasks share it, so its memory doesn't grow with their number."""
+    return WordTokenizer(path)
