@@ -53,6 +53,36 @@ def test_session_energy_equals_the_replay(spark, tables_dir, labelled):
     assert all((got[k].discharge_wh, got[k].regen_wh) == pytest.approx(v, rel=1e-9, abs=1e-9) for k, v in plain.items())
 
 
+def test_figures_from_session_totals_equal_those_from_pings(spark, tables_dir):
+    t = FleetTables.from_dir(spark, tables_dir)
+    assert sorted(t.efficiency.columns) == sorted(energy.session_efficiency(t.battery, t.summary).columns)
+    plain = {}
+    for r in energy.session_efficiency(t.battery, t.summary).collect():
+        plain.setdefault(r.session_key, []).append(r.asDict())
+    got = {}
+    for r in t.efficiency.collect():
+        got.setdefault(r.session_key, []).append(r.asDict())
+    assert got.keys() == plain.keys() and got
+    order = lambda rows: sorted(rows, key=lambda r: (r["distance_km"], r["duration_s"] or 0))
+    for key, rows in plain.items():
+        for a, b in zip(order(got[key]), order(rows), strict=True):
+            assert {c: pytest.approx(v, abs=0.11, nan_ok=True) if isinstance(v, float) else v for c, v in b.items() if c != "engine_type"} == {c: v for c, v in a.items() if c != "engine_type"}
+
+
+def test_cabin_climate_by_band_equals_the_replay(spark, tables_dir, labelled):
+    t = FleetTables.from_dir(spark, tables_dir)
+    copies = Counter(r.veh_id for r in t.vehicles.where("engine_type in ('EV', 'PHEV')").collect())
+    by_session = {}
+    for p in labelled:
+        for name in ("oat_c", "heater_w", "ac_kw"):
+            by_session.setdefault(p["session_key"], {}).setdefault(name, []).extend([p[name]] * copies[p["veh_id"]] if p[name] is not None else [])
+    with_battery = {p["session_key"] for p in labelled if copies[p["veh_id"]]}
+    temperature = [sum(v["oat_c"]) / len(v["oat_c"]) if v["oat_c"] else None for k, v in by_session.items() if k in with_battery]
+    got = t.hvac.collect()
+    assert sum(r.n_sessions for r in got) == len(temperature)
+    assert next((r.n_sessions for r in got if r.temp_band.startswith("1.")), 0) == sum(x is not None and x < 0 for x in temperature)
+
+
 @pytest.mark.parametrize("chunk", [7, quality.LOAD_CHUNK])
 def test_load_order_checks_equal_the_replay(spark, tables_dir, pings, chunk):
     table = read_table(spark, tables_dir, "pings")

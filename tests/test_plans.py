@@ -1,4 +1,4 @@
-"""Plan shape: no Python evaluation, one exchange for the session chain, pruned scans."""
+"""Plan shape: no Python evaluation, few passes over the pings, pruned scans."""
 
 import re
 
@@ -18,23 +18,35 @@ def no_aqe(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_silver_chain_has_one_trip_exchange(spark, sf_dir, no_aqe):
-    plan = _plan(FleetTables.from_dir(spark, sf_dir).silver)
-    exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
-    # Dedup, cleaning, sessionization and intervals share one shuffle by (trip, chunk).
-    assert len(exchanges) == 1
-    kind, keys = exchanges[0]
-    assert kind == "hashpartitioning" and keys.startswith("_grp")
+def _shuffles(df, column: str) -> int:
+    """How many shuffles in the plan carry ``column``."""
+    todo, found = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            found += f"{column}#" in node.output().mkString(",")
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def test_silver_reads_the_pings_twice_at_most(spark, sf_dir, no_aqe):
+    """Once for the rows and once for what each chunk of a trip tells its neighbours."""
+    silver = FleetTables.from_dir(spark, sf_dir).silver
+    plan = _plan(silver)
+    assert plan.count("FileScan parquet") <= 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    # Sensor readings are shuffled by key, to drop copies, and by trip.
+    assert _shuffles(silver, "rpm") <= 2
 
 
-def test_summary_reuses_trip_partitioning(spark, sf_dir, no_aqe):
-    plan = _plan(FleetTables.from_dir(spark, sf_dir).summary)
-    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    # Keyed pings keep the silver partitioning; only the pings without a session key are
-    # regrouped (one exchange), plus the map-side-combined per-session aggregate.
-    assert sum(k.startswith("_grp") for k in keys) <= 1
-    assert all(k.startswith(("_grp", "session_key")) for k in keys)
+@pytest.mark.parametrize("table", ["summary", "efficiency", "fact"])
+def test_session_tables_share_one_pass(spark, sf_dir, no_aqe, table):
+    """Pings without a vehicle or trip form a sequence of their own; only they are read again."""
+    plan = _plan(getattr(FleetTables.from_dir(spark, sf_dir), table))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "ts_ms" in line]
+    whole = [line for line in scans if "IsNull(veh_id)" not in line]
+    assert len(whole) <= 2 and len(scans) <= 6
 
 
 def test_scans_read_only_needed_columns(spark, sf_dir):

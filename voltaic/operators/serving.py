@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from voltaic.runtime import bounded_broadcast
 from voltaic.schema import SUMMARY_COLUMNS
@@ -19,20 +20,20 @@ FACT_ENERGY_COLUMNS = [
 FACT_COLUMNS = [*SUMMARY_COLUMNS, "engine_type", "vehicle_class", "weight", *FACT_ENERGY_COLUMNS]
 
 
-def session_fact(summary: DataFrame, vehicles: DataFrame, eff: DataFrame) -> DataFrame:
-    """Summary rows left-joined to the vehicle dimension and to session efficiency.
+def session_fact(sessions: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Session summaries with vehicle attributes and, where it exists, their energy and efficiency.
 
-    Every match yields a row (a vehicle listed twice doubles its sessions; a
-    key with two summary and two energy rows gives four). NULL keys never
-    match. ``eff`` may carry ``trip``; then the energy join also matches on
-    ``(veh_id, trip)``, which a session key implies, so the join keeps the
-    trip partitioning of the session chain.
+    ``sessions`` comes from :func:`voltaic.operators.energy.with_efficiency`.
+    Every match yields a row: a vehicle listed twice doubles its sessions, and
+    each of a session's rows, one for each file, meets the energy of all of
+    them. NULL keys never match.
     """
+    same = Window.partitionBy("session_key", "veh_id", "trip")
+    energy = F.collect_list(F.when(F.col("has_energy"), F.struct(*FACT_ENERGY_COLUMNS))).over(same)
+    rows = sessions.select(*SUMMARY_COLUMNS, energy.alias("energy"))
+    rows = rows.select(*SUMMARY_COLUMNS, F.explode_outer("energy").alias("energy")).select(*SUMMARY_COLUMNS, "energy.*")
     dim = bounded_broadcast(vehicles.select("veh_id", "engine_type", "vehicle_class", "weight"))
-    with_dim = summary.join(dim, "veh_id", "left")
-    keys = ["session_key", "veh_id", "trip"] if "trip" in eff.columns else ["session_key"]
-    energy = eff.select(*keys, *FACT_ENERGY_COLUMNS)
-    return with_dim.join(energy, keys, "left").select(*FACT_COLUMNS)
+    return rows.join(dim, "veh_id", "left").select(*FACT_COLUMNS)
 
 
 # SQL stating the expected result (DuckDB dialect), used by the tests, over the stored tables and the

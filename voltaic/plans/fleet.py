@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import energy, quality, reports, serving, sessions
-from voltaic.schema import EFFICIENCY_COLUMNS
+from voltaic.schema import EFFICIENCY_COLUMNS, SUMMARY_COLUMNS
 from voltaic.sources.rules import RangeRule, load_rules
 from voltaic.sources.tables import read_table
 from voltaic.sources.vehicles import vehicle_dimension
@@ -78,8 +78,13 @@ class FleetTables:
         return sessions.silver_pings(self.bronze, self.gap_ms, keep_chunks=True)
 
     @cached_property
+    def totals(self) -> DataFrame:
+        """The session summary with the sums that energy and climate figures need, in one pass over the pings."""
+        return sessions.session_summary(self.stepped_silver, more=energy.session_sums())
+
+    @property
     def summary(self) -> DataFrame:
-        return sessions.session_summary(self.stepped_silver)
+        return self.totals.select(*SUMMARY_COLUMNS)
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -91,12 +96,12 @@ class FleetTables:
         return energy.battery_pings(self.silver, self.vehicles)
 
     @cached_property
-    def efficiency_with_trip(self) -> DataFrame:
-        return energy.session_efficiency_with_trip(self.battery, self.summary)
+    def rated_sessions(self) -> DataFrame:
+        return energy.with_efficiency(self.totals, self.vehicles)
 
     @property
     def efficiency(self) -> DataFrame:
-        return self.efficiency_with_trip.select(*EFFICIENCY_COLUMNS)
+        return self.rated_sessions.where("has_energy").select(*EFFICIENCY_COLUMNS)
 
     @cached_property
     def by_temp(self) -> DataFrame:
@@ -104,7 +109,7 @@ class FleetTables:
 
     @cached_property
     def hvac(self) -> DataFrame:
-        return energy.hvac_by_temp(self.silver, self.vehicles)
+        return energy.hvac_by_temp(self.totals, self.vehicles)
 
     @cached_property
     def by_drivetrain(self) -> DataFrame:
@@ -113,7 +118,7 @@ class FleetTables:
     # serving layer
     @cached_property
     def fact(self) -> DataFrame:
-        return serving.session_fact(self.summary, self.vehicles, self.efficiency_with_trip)
+        return serving.session_fact(self.rated_sessions, self.vehicles)
 
     def showcase(self, **kw) -> DataFrame:
         return reports.showcase_session(self.summary, self.efficiency, **kw)

@@ -69,7 +69,7 @@ def rerun_layer(
     if layer == "energy":
         return layers.battery_gold_layer(store, vehicles)
     if layer == "export":
-        for name in ("silver_sessions", "gold_session_energy", "pipeline_health", "gold_efficiency_by_temp", "gold_hvac_by_temp"):
+        for name in ("session_totals", "pipeline_health", "gold_efficiency_by_temp", "gold_hvac_by_temp"):
             store.read(name)
         return layers.serving_export(store, vehicles)
     raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")

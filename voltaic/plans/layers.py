@@ -6,7 +6,7 @@ Layers and the tables they own:
   ``quarantine``, ``landing_report``
 * ``quality``  - ``dq_structural``, ``dq_dropout``, ``pipeline_health``
   (+ CSV), ``dq_summary``, ``worst_checks``
-* ``sessions`` - ``silver``, ``silver_sessions``, ``silver_trip_validation``,
+* ``sessions`` - ``silver``, ``session_totals``, ``silver_sessions``, ``silver_trip_validation``,
   ``split_summary``
 * ``energy``   - ``gold_session_energy``, ``gold_efficiency_by_temp`` (+ CSV),
   ``gold_hvac_by_temp``
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from voltaic.operators import energy, quality, serving, sessions
 from voltaic.operators.ingest import ingest_summary
-from voltaic.schema import EFFICIENCY_COLUMNS, SILVER_COLUMNS
+from voltaic.schema import EFFICIENCY_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS
 from voltaic.sources.landing import Landed
 from voltaic.sources.rules import RangeRule
 
@@ -115,9 +115,10 @@ def sessionize_layer(
     rich = sessions.silver_pings(bronze, gap_ms, keep_chunks=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write("silver", rich.select(*SILVER_COLUMNS))
-        summary = store.write("silver_sessions", sessions.session_summary(rich))
+        totals = store.write("session_totals", sessions.session_summary(rich, more=energy.session_sums()))
     finally:
         rich.unpersist()
+    summary = store.write("silver_sessions", totals.select(*SUMMARY_COLUMNS))
     validation = store.write("silver_trip_validation", sessions.trip_validation(summary))
     store.write("split_summary", sessions.split_summary(validation))
     return summary
@@ -125,24 +126,22 @@ def sessionize_layer(
 
 def battery_gold_layer(store: TableStore, vehicles: DataFrame) -> DataFrame:
     """Session energy and efficiency, and the efficiency and HVAC tables by band."""
-    silver = store.read("silver")
-    summary = store.read("silver_sessions")
-    battery = energy.battery_pings(silver, vehicles)
-    eff = store.write("gold_session_energy", energy.session_efficiency(battery, summary).select(*EFFICIENCY_COLUMNS))
+    totals = store.read("session_totals")
+    rated = energy.with_efficiency(totals, vehicles).where("has_energy")
+    eff = store.write("gold_session_energy", rated.select(*EFFICIENCY_COLUMNS))
     by_temp = store.write("gold_efficiency_by_temp", energy.efficiency_by_temp(eff))
     store.write_csv("gold_efficiency_by_temp", by_temp.orderBy("temp_band"))
-    store.write("gold_hvac_by_temp", energy.hvac_by_temp(silver, vehicles))
+    store.write("gold_hvac_by_temp", energy.hvac_by_temp(totals, vehicles))
     return by_temp.orderBy("temp_band")
 
 
 def serving_export(store: TableStore, vehicles: DataFrame) -> DataFrame:
     """Serving copies for dashboards; every table is overwritten whole."""
-    summary = store.read("silver_sessions")
-    eff = store.read("gold_session_energy")
+    rated = energy.with_efficiency(store.read("session_totals"), vehicles)
     card = store.read("pipeline_health")
     by_temp = store.read("gold_efficiency_by_temp")
     hvac = store.read("gold_hvac_by_temp")
-    fact = store.write("serving/session_fact", serving.session_fact(summary, vehicles, eff))
+    fact = store.write("serving/session_fact", serving.session_fact(rated, vehicles))
     store.write("serving/vehicles", vehicles)
     store.write("serving/pipeline_health", card)
     store.write("serving/efficiency_by_temp", by_temp)

@@ -359,9 +359,9 @@ def efficiency_by_configured_rules(spark: SparkSession, data_dir: str) -> DataFr
     for column, ok in sessions.within_bounds(position).items():
         possible[column] = possible.get(column, F.lit(True)) & ok
     silver = sessions.silver_pings(t.bronze, keep_chunks=True, possible=possible)
-    summary = sessions.session_summary(silver, by_file=False)
-    eff = energy.session_efficiency(energy.battery_pings(silver, t.vehicles), summary)
-    return energy.efficiency_by_temp(eff, null_label="6. unknown")
+    totals = sessions.session_summary(silver, by_file=False, more=energy.session_sums())
+    rated = energy.with_efficiency(totals, t.vehicles).where("has_energy")
+    return energy.efficiency_by_temp(rated, null_label="6. unknown")
 
 
 # landing of delivered lines
