@@ -9,10 +9,12 @@ small configuration table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.operators import energy, ingest, quality, reports, sessions
+from voltaic.operators import battery, energy, filling, ingest, quality, redelivery, reports, sessions
 from voltaic.plans.fleet import FleetTables
 from voltaic.runtime import scratch_dir
 from voltaic.sources.rules import rules_validation as _rules_validation
@@ -364,6 +366,51 @@ def efficiency_by_configured_rules(spark: SparkSession, data_dir: str) -> DataFr
     return energy.efficiency_by_temp(rated, null_label="6. unknown")
 
 
+def fill_short_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session-labelled pings with sensor dropouts of up to 30 s interpolated."""
+    return filling.fill_short_dropouts(_tables(spark, data_dir).silver)
+
+
+def _battery_sessions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    batteries = read_table(spark, data_dir, "fleet_phev_ev")
+    totals = sessions.session_summary(_tables(spark, data_dir).stepped_silver, more=battery.trip_ends())
+    return battery.battery_sessions(totals, batteries), batteries
+
+
+def battery_capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable pack capacity of every battery vehicle, period by period."""
+    return battery.capacity_trend(*_battery_sessions(spark, data_dir))
+
+
+def route_energy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes of battery vehicles by the energy they take per kilometre."""
+    return battery.route_energy(_battery_sessions(spark, data_dir)[0])
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-delivered weekly file changes, signal by signal."""
+    return redelivery.redelivery_changes(read_table(spark, data_dir, "ping_lines"), _pings(spark, data_dir))
+
+
+def versioned_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the serving tables in two published versions: before and after new deliveries."""
+    from voltaic.plans.bronze import merge_lines, read_bronze
+    from voltaic.plans.publish import Publisher
+
+    store = _merged(spark, data_dir, "publish")
+    first = _tables(spark, data_dir)
+    merge_lines(store, read_table(spark, data_dir, "ping_lines"))
+    second = FleetTables(spark, read_bronze(store), first.vehicles, first.rules)
+    publisher = Publisher(store)
+    versions = [publisher.publish({
+        "session_fact": t.fact, "vehicle_dimension": t.vehicles, "quality_layer": t.scorecard,
+        "efficiency_by_temp": t.by_temp, "hvac_by_temp": t.hvac}) for t in (first, second)]
+    counts = [
+        table.agg(F.lit(v).alias("version"), F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for v in versions for name, table in publisher.read(v).items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # landing of delivered lines
 
 
