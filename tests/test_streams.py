@@ -1,5 +1,7 @@
 """Each streaming job's final table equals its batch table over the whole input."""
 
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from voltaic.plans.bronze import merge_lines, read_bronze, write_bronze
 from voltaic.plans.fleet import FleetTables
 from voltaic.plans.layers import TableStore
 from voltaic.runtime import scratch_dir
+from voltaic.sources.landing import land_lines
 from voltaic.sources.tables import read_table
 from voltaic.streaming import jobs
+from voltaic.streaming.deliveries import CheckedLanding
 from voltaic.streaming.trips import ping_stream
 
 PAIRS = {
@@ -54,3 +58,36 @@ def test_full_refresh_equals_headline_over_merged_bronze(spark, sf_dir):
     t = FleetTables.from_dir(spark, sf_dir)
     want = FleetTables(spark, read_bronze(store), t.vehicles, t.rules).by_temp
     assert _same(runs.full_refresh(spark, sf_dir), want)
+
+
+def _current_rows(lines, manifest):
+    """Landed rows of each file's latest delivery that its sender's manifest doesn't contradict."""
+    sent, received, latest = {}, {}, {}
+    for r in manifest.collect():
+        sent.setdefault(r.source_path, set()).add((r.sent_lines, r.sent_crc))
+    for r in lines.dropDuplicates(["source_path", "line_no"]).collect():
+        n, crc, *_ = received.get(r.source_path, (0, 0))
+        received[r.source_path] = (n + 1, crc + zlib.crc32(r.line.encode()), r.source_file, r.received_at)
+    for path, (n, crc, file, at) in received.items():
+        if path not in sent or (n, crc) in sent[path]:
+            latest[file] = max(latest.get(file, (at, path)), (at, path))
+    kept = [path for _, path in latest.values()]
+    return land_lines(lines).rows.drop("load_seq").where(F.col("source_path").isin(kept)), set(received) - set(kept)
+
+
+@pytest.mark.parametrize("stops", [[], [3], [1, 40, 41]])
+def test_deliveries_in_pieces_land_as_if_whole(spark, sf_dir, stops):
+    """Stop after any line of every delivery, and go on from the saved progress."""
+    lines, manifest = read_table(spark, sf_dir, "ping_lines"), read_table(spark, sf_dir, "delivery_manifest")
+    source, landing = scratch_dir(spark, "pieces"), CheckedLanding(TableStore(spark, scratch_dir(spark, "pieces-landed")), manifest)
+    for low, high in zip([0, *stops], [*stops, 1 << 40]):
+        lines.where((F.col("line_no") > low) & (F.col("line_no") <= high)).coalesce(1).write.mode("append").parquet(source)
+        landing.run(spark.readStream.schema(lines.schema).parquet(source))
+    want, others = _current_rows(lines, manifest)
+    assert _same(landing.rows(), want) and want.count() > 0
+    assert {r.source_path for r in landing.broken().collect()} <= others
+
+
+def test_restarted_landing_query(spark, sf_dir):
+    want, _ = _current_rows(read_table(spark, sf_dir, "ping_lines"), read_table(spark, sf_dir, "delivery_manifest"))
+    assert _same(runs.stream_land_weekly_files_restart(spark, sf_dir), want)

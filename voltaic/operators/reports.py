@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.numeric import round_half_away
 from voltaic.functions.numeric import sql_round as _r
-from voltaic.operators.energy import EFFICIENCY_BY_TEMP_SQL
 from voltaic.operators.quality import NULL_RATE_CHECKS_SQL, RANGE_VIOLATION_CHECKS_SQL
 from voltaic.operators.serving import SESSION_FACT_SQL
-from voltaic.operators.sessions import TRIP_VALIDATION_SQL
 from voltaic.schema import DATA_COLUMNS
 
 
@@ -212,7 +210,7 @@ FROM ({NULL_RATE_CHECKS_SQL}) GROUP BY source_file ORDER BY source_file
 """
 
 SESSIONS_PER_TRIP_SQL = f"""
-SELECT least(n_sessions, 5) AS sessions_per_trip, count(*) AS n FROM ({TRIP_VALIDATION_SQL})
+SELECT least(n_sessions, 5) AS sessions_per_trip, count(*) AS n FROM trip_validation
 GROUP BY 1 ORDER BY 1
 """
 
@@ -231,7 +229,7 @@ GROUP BY ALL ORDER BY bin
 
 EFFICIENCY_VS_HEATER_SQL = f"""
 SELECT coalesce(e.temp_band, h.temp_band) AS temp_band, e.avg_soc_pct_per_km, h.avg_heater_kw
-FROM ({EFFICIENCY_BY_TEMP_SQL}) e FULL OUTER JOIN hvac_by_temp h ON e.temp_band = h.temp_band
+FROM efficiency_by_temp e FULL OUTER JOIN hvac_by_temp h ON e.temp_band = h.temp_band
 ORDER BY 1
 """
 

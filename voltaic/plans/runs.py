@@ -484,6 +484,22 @@ def stream_land_weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_stream(lines, _store(spark, "land-stream")).selectExpr(*(c.split()[0] for c in LANDED_SCHEMA.split(", ")))
 
 
+def stream_land_weekly_files_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of each file's latest unbroken delivery, landed by a stream that stops midway.
+
+    The lines arrive in two lots, several files each, that begin and end in the middle of deliveries.
+    """
+    from voltaic.streaming.deliveries import CheckedLanding
+
+    lines, arrivals = read_table(spark, data_dir, "ping_lines"), scratch_dir(spark, "arriving-lines")
+    landing = CheckedLanding(_store(spark, "checked-landing"), read_table(spark, data_dir, "delivery_manifest"))
+    stop = F.xxhash64("source_path") % 50 + F.lit(60)
+    for lot in (F.col("line_no") <= stop, F.col("line_no") > stop):
+        lines.where(lot).repartition(2, "line_no").write.mode("append").parquet(arrivals)
+        landing.run(spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(arrivals))
+    return landing.rows()
+
+
 def _ping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from voltaic.streaming.trips import ping_stream
 

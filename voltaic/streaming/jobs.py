@@ -3,8 +3,7 @@
 Each job keeps its tables exactly equal to the batch layer's tables over all
 pings received so far, however the stream was cut into micro-batches and
 however often it was stopped and restarted (see ``voltaic.streaming.trips``).
-Each batch measures its touched trips and chunks the ordered scans only when
-one is too big for a task, like the batch layers.
+The batch operators recompute the trips that a batch touched.
 """
 
 from __future__ import annotations
@@ -15,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.operators import energy, quality, sessions
-from voltaic.runtime import bounded_broadcast
-from voltaic.schema import EFFICIENCY_COLUMNS, SCORECARD_COLUMNS, SILVER_COLUMNS, SUMMARY_COLUMNS
+from voltaic.schema import EFFICIENCY_COLUMNS, SCORECARD_COLUMNS, SUMMARY_COLUMNS
 from voltaic.sources.rules import RangeRule
-from voltaic.sources.vehicles import battery_vehicles
 from voltaic.streaming.trips import DEFAULT_BUCKETS, UpsertLog, _path_exists, run_trip_stream
 
 SUMMARY_SCHEMA = (
@@ -53,18 +50,11 @@ def session_energy_stream(
 ) -> DataFrame:
     """Keep per-session battery energy and efficiency current."""
     log = UpsertLog(spark, os.path.join(work_dir, "session_efficiency"))
-    # The static dimension is counted once and broadcast to every batch.
-    dim = bounded_broadcast(battery_vehicles(vehicles).select("veh_id", "engine_type"))
 
     def recompute(rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        silver = sessions.silver_pings(rows, keep_chunks=True)
-        battery = (
-            silver.select(*SILVER_COLUMNS)
-            .filter(F.col("hv_voltage_v").isNotNull() & F.col("hv_current_a").isNotNull())
-            .join(dim, "veh_id")
-        )
-        eff = energy.session_efficiency_with_trip(battery, sessions.session_summary(silver))
-        log.write(eff, batch, batch_id)
+        totals = sessions.session_summary(sessions.silver_pings(rows, keep_chunks=True), more=energy.session_sums())
+        eff = energy.with_efficiency(totals, vehicles).where("has_energy")
+        log.write(eff.select(*EFFICIENCY_COLUMNS, "trip"), batch, batch_id)
 
     run_trip_stream(spark, source, work_dir, recompute, n_buckets)
     schema = (
