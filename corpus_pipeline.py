@@ -31,8 +31,13 @@ def drop_bad_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies.
 
-    Rows are told apart by a key of their own, so ids may repeat or be null.
+    Ids may repeat or be null; rows are then told apart by a key of their own,
+    for which the documents are stored once more.
     """
+    if docs.agg(F.count("*") == F.count_distinct("doc_id")).head()[0]:
+        groups = stored(ngram_join.similar_groups(docs, "doc_id", "text", width=5, percent=80).select("doc_id", "component_id"), "near-groups")
+        copies = groups.where("doc_id != component_id").select("doc_id")
+        return docs.join(bounded_broadcast(copies, SENT_DECISIONS), "doc_id", "left_anti").select(*docs.columns)
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
     groups = ngram_join.similar_groups(rows, "_row", "text", width=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
     groups = stored(groups, "near-groups")
