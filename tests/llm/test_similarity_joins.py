@@ -98,3 +98,10 @@ def test_near_copies_are_removed_by_row_where_ids_repeat(spark):
     rows = [(7, copy), (7, copy), (5, copy), (7, other), (None, third), (9, third), (None, None)]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(5, copy), (7, other), (9, third), (None, None)], key=str)
+
+
+def test_near_copies_are_removed_by_id_where_ids_are_unique(spark):
+    copy, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(7, copy, 1), (5, copy + " end", 2), (6, other, 3), (8, copy, 4), (9, None, 5), (10, None, 6)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, component_id int"), "").collect()
+    assert sorted(map(tuple, kept)) == [rows[1], rows[2], rows[4], rows[5]]
