@@ -18,7 +18,6 @@ of comparing all windows.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
