@@ -1,7 +1,5 @@
 """Plan shape: no Python evaluation, few passes over the pings, pruned scans."""
 
-import re
-
 import pytest
 
 from voltaic.plans.fleet import FleetTables

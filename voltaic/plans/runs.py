@@ -19,7 +19,6 @@ from voltaic.plans.fleet import FleetTables
 from voltaic.runtime import scratch_dir
 from voltaic.sources.rules import rules_validation as _rules_validation
 from voltaic.sources.tables import read_table
-from voltaic.sources.vehicles import vehicle_dimension as _vehicle_dimension
 
 
 def _tables(spark: SparkSession, data_dir: str) -> FleetTables:
