@@ -105,3 +105,17 @@ def test_near_copies_are_removed_by_id_where_ids_are_unique(spark):
     rows = [(7, copy, 1), (5, copy + " end", 2), (6, other, 3), (8, copy, 4), (9, None, 5), (10, None, 6)]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, component_id int"), "").collect()
     assert sorted(map(tuple, kept)) == [rows[1], rows[2], rows[4], rows[5]]
+
+
+def test_pairs_grow_with_the_documents_on_a_shared_template(spark, monkeypatch):
+    """Variants of one page aren't linked with each other, yet share most of their n-grams."""
+    monkeypatch.setattr(ngram_join, "SHORT_LIST", 10)
+    compared = []
+    count_overlaps = ngram_join._count_overlaps
+    monkeypatch.setattr(ngram_join, "_count_overlaps", lambda pairs, sets: compared.append(pairs.count()) or count_overlaps(pairs, sets))
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    n = 240
+    rows = [(i, " ".join(words("page", 150) + words(f"v{i % 4}x", 60) + words(f"own{i}x", 3))) for i in range(n)]
+    got = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 4 for i in range(n)}
+    assert sum(compared) <= 10 * n

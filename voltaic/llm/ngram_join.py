@@ -10,8 +10,11 @@ n-gram, comparing all of them would grow with the square of their number.
 They are compared with one of them instead, the centre. Two documents that are
 both linked to the centre are in one component whatever their own similarity.
 Any other linked pair must share an n-gram in which both differ from the
-centre, so the search goes on among these few differences. No link between
-components is lost, and no list of documents is ever paired with itself.
+centre, so the search goes on among these few differences, again with a centre
+for each long list. A list whose documents have come to lie in one component,
+but for a few, has few pairs left and is decided at once. No link between
+components is lost. Should a further search have to compare over half as many
+documents with centres as the one before, its lists are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from voltaic.runtime import bounded_broadcast, checkpoint_root
 COUNTER_BITS = 18
 #: Parts into which the order of n-grams is cut.
 FRAGMENTS = 8
-#: Longest list of documents sharing an n-gram that is compared pair by pair.
+#: A list of documents sharing an n-gram is compared pair by pair if it has no more than half this many pairs for each document.
 SHORT_LIST = 100
 #: Most documents whose ids are sent to all executors to pick their texts; more are joined by a shuffle.
 PICKED_IDS = 500_000
@@ -174,20 +177,20 @@ def _count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _shared_lists(rows: DataFrame) -> DataFrame:
-    """The rows whose n-gram also leads another document of the context, unless all of these are near its centre."""
-    repeated = rows.groupBy(*SHARED).agg(F.count("*").alias("listed"), F.min("near").alias("all_near"))
-    return stored(rows.join(repeated.where("listed > 1 and not all_near").select(*SHARED), SHARED, "left_semi"), "ngram-lists")
+    """The rows whose n-gram also leads a document of another component in the same context."""
+    spread = rows.groupBy(*SHARED).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(rows.join(spread.where("low != high").select(*SHARED), SHARED, "left_semi"), "ngram-lists")
 
 
 def _pairs_of(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs that share an n-gram and can still be similar enough by their sizes and its place."""
-    a = lists.select(*SHARED, *(F.col(c).alias(f"{c}_a") for c in ("doc", "key", "n", "size", "at", "near")))
-    b = lists.select(*SHARED, *(F.col(c).alias(f"{c}_b") for c in ("doc", "key", "n", "size", "at", "near")))
+    a = lists.select(*SHARED, *(F.col(c).alias(f"{c}_a") for c in ("doc", "key", "n", "size", "at", "component")))
+    b = lists.select(*SHARED, *(F.col(c).alias(f"{c}_b") for c in ("doc", "key", "n", "size", "at", "component")))
     # The overlap still possible from the shared n-gram on must reach what the similarity asks for.
     enough = (f"2 * {100 + percent} * least(size_a - at_a, size_b - at_b)"
               f" >= {100 + percent} * (size_a + size_b) - {100 - percent} * (n_a + n_b)")
     pairs = a.join(b, SHARED).where(
-        f"doc_a < doc_b and not (near_a and near_b) and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and {enough}")
+        f"doc_a < doc_b and component_a != component_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and {enough}")
     return pairs.selectExpr("doc_a a", "key_a ka", "n_a na", "doc_b b", "key_b kb", "n_b nb").distinct()
 
 
@@ -222,15 +225,34 @@ def _join_components(labels: DataFrame, pairs: DataFrame, fragments: DataFrame,
     return labels
 
 
+def _long_lists(lists: DataFrame) -> DataFrame:
+    """Lists with too many pairs across components, each with its centre, the first document by a hash of its id."""
+    centre = F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "key", "n")).alias("centre")
+    parts = lists.groupBy(*SHARED, "component").agg(F.count("*").alias("part"), centre)
+    return parts.groupBy(*SHARED).agg(
+        F.sum("part").alias("listed"), F.sum(F.col("part") * F.col("part")).alias("within"), F.min("centre").alias("centre"),
+    ).where(F.col("listed") * F.col("listed") - F.col("within") > SHORT_LIST * F.col("listed")).select(*SHARED, "centre")
+
+
+def _stars(lists: DataFrame, long_lists: DataFrame) -> DataFrame:
+    """The documents of long lists with their centre. Lists with the same centre go on together."""
+    return lists.join(long_lists, SHARED).where(F.col("doc") != F.col("centre.doc")).selectExpr(
+        "doc a", "key ka", "n na", "centre.doc b", "centre.key kb", "centre.n nb", "true to_centre").distinct()
+
+
+def _with_component(rows: DataFrame, doc: str, labels: DataFrame) -> DataFrame:
+    return rows.drop("component").join(labels.toDF(doc, "component"), doc, "left").withColumn("component", F.coalesce("component", doc))
+
+
 def _differences(compared: DataFrame, percent: int) -> DataFrame:
     """Rows for the next search: documents by the rarest of their differences from a centre."""
     own = f"({100 + percent} * size + {100 - percent} * (nb - na))"
     rows = compared.where("to_centre").selectExpr(
-        "b context", "kb context_key", "a doc", "ka key", "na n", "na + nb - 2 * common size", "linked near", "nb", "na",
+        "b context", "kb context_key", "a doc", "ka key", "na n", "na + nb - 2 * common size", "linked", "component", "nb", "na",
         "flatten(transform(parts, x -> x.differ)) differ")
     # A document linked to the centre needs a partner that isn't, which shares about half its
     # differences; any other one may miss as many as the similarity allows.
-    kept = F.when(F.col("near"), F.expr(f"size - greatest(0, floor({own} / {2 * (100 + percent)}))")).otherwise(
+    kept = F.when(F.col("linked"), F.expr(f"size - greatest(0, floor({own} / {2 * (100 + percent)}))")).otherwise(
         F.expr(f"floor(n * {100 - percent} / {percent}) + 1"))
     rows = rows.withColumn("kept", kept).where("kept > 0").drop("na", "nb").withColumn("gram", F.explode("differ")).drop("differ")
     # What sets the centre apart is a difference of all the others: rare is what few of them have.
@@ -238,7 +260,7 @@ def _differences(compared: DataFrame, percent: int) -> DataFrame:
     counts = rows.groupBy(*context, "gram").agg(F.count("*").alias("having"))
     rarest = Window.partitionBy(*context, "doc", "key").orderBy("having", "gram")
     rows = rows.join(counts, [*context, "gram"]).withColumn("at", F.row_number().over(rarest) - 1)
-    return rows.where("at < kept").select(*context, "doc", "key", "n", "size", "near", "at", "gram")
+    return rows.where("at < kept").select(*context, "doc", "key", "n", "size", "component", "at", "gram")
 
 
 def similar_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -267,24 +289,37 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     sketches = filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"))
     rows = sets.select(
         F.lit(WHOLE).cast("long").alias("context"), F.lit(0).cast("long").alias("context_key"), "doc", F.col("k1").alias("key"), "n",
-        F.col("n").alias("size"), F.lit(False).alias("near"), F.posexplode("rare").alias("at", "gram"))
+        F.col("n").alias("size"), F.col("doc").alias("component"), F.posexplode("rare").alias("at", "gram"))
     linked = F.expr(f"{100 + percent} * common >= {percent} * (na + nb)")
+    likely = lambda lists: stored(_can_be_linked(_pairs_of(lists, percent), sketches, percent), "ngram-pairs")
     lists = _shared_lists(rows)
-    centre = F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "key", "n")).alias("centre")
-    long_lists = lists.groupBy(*SHARED).agg(F.count("*").alias("listed"), centre).where(F.col("listed") > SHORT_LIST)
-    short = lists.join(long_lists.select(*SHARED), SHARED, "left_anti")
-    pairs = _can_be_linked(_pairs_of(short, percent), sketches, percent)
-    # Lists with the same centre go on together: their documents mostly share many n-grams.
-    stars = lists.join(long_lists, SHARED).where(F.col("doc") != F.col("centre.doc")).selectExpr(
-        "doc a", "key ka", "n na", "centre.doc b", "centre.key kb", "centre.n nb", "true to_centre").distinct()
-    pairs, stars = stored(pairs, "ngram-pairs"), stored(stars, "ngram-stars")
+    long_lists = stored(_long_lists(lists), "ngram-long-lists")
+    pairs = likely(lists.join(long_lists, SHARED, "left_anti"))
+    stars = stored(_stars(lists, long_lists), "ngram-stars")
     ids = pairs.select("a", "b").unionByName(stars.select("a", "b")).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     picked = docs.join(bounded_broadcast(stored(ids, "ngram-ids"), PICKED_IDS), "doc_id", "left_semi")
     fragments = stored(_fragments(picked, width, order), "ngram-fragments")
-    compared = stored(_count_overlaps(stars, fragments).withColumn("linked", linked), "ngram-overlaps")
-    further = _pairs_of(_shared_lists(_differences(compared, percent)), percent)
-    pairs = pairs.unionByName(_can_be_linked(further, sketches, percent)).distinct()
-    labels = _join_components(smallest_reachable(compared.where("linked").select("a", "b")), pairs, fragments, linked)
+    labels = smallest_reachable(pairs.select("a", "b").where("false"))
+    left = None
+    while not stars.isEmpty():
+        compared = stored(_count_overlaps(stars, fragments).withColumn("linked", linked), "ngram-overlaps")
+        labels = smallest_reachable(labels.toDF("a", "b").unionByName(compared.where("linked").select("a", "b")))
+        # Many lists now lie in one component but for a few documents, and have few pairs left.
+        lists = stored(_with_component(lists.join(long_lists, SHARED, "left_semi"), "doc", labels), "ngram-lists")
+        still_long = stored(_long_lists(lists), "ngram-long-lists")
+        further = _stars(lists, still_long).select("a", "ka", "b", "kb")
+        n_left = further.count()
+        done = not n_left or left is not None and 2 * n_left > left
+        pairs = pairs.unionByName(likely(lists if done else lists.join(still_long, SHARED, "left_anti")))
+        if done:
+            break
+        left = n_left
+        apart = _with_component(compared.join(further, ["a", "ka", "b", "kb"], "left_semi"), "a", labels)
+        lists = _shared_lists(_differences(apart, percent))
+        long_lists = stored(_long_lists(lists), "ngram-long-lists")
+        pairs = pairs.unionByName(likely(lists.join(long_lists, SHARED, "left_anti")))
+        stars = stored(_stars(lists, long_lists), "ngram-stars")
+    labels = _join_components(labels, pairs.distinct(), fragments, linked)
     groups = sets.select("k1", "k2", F.col("doc").alias("node")).join(labels, "node", "left").select(
         "k1", "k2", F.coalesce("component", "node").alias("component"))
     rows = profiles.select("doc_id", "n", "k1", "k2").join(groups, ["k1", "k2"], "left")
