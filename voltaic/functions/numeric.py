@@ -23,6 +23,11 @@ def round_half_away(col: Column | str, digits: int) -> Column:
     return F.when(r == 0.0, F.lit(0.0)).otherwise(r)
 
 
+def is_finite(c: Column) -> Column:
+    """Whether ``c`` is a number other than NaN and the infinities; false for NULL."""
+    return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
+
+
 def safe_pct(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` as a double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator.cast("double") * F.lit(100.0), denominator.cast("double"))

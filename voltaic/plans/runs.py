@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.operators import battery, energy, filling, ingest, quality, redelivery, reports, sessions
+from voltaic.operators import battery, energy, filling, fuel, ingest, quality, redelivery, reports, sessions
 from voltaic.plans.fleet import FleetTables
 from voltaic.runtime import scratch_dir
 from voltaic.sources.rules import rules_validation as _rules_validation
@@ -386,6 +386,21 @@ def route_energy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.route_energy(_battery_sessions(spark, data_dir)[0])
 
 
+def parking_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops of battery vehicles between trips, with the charge gained."""
+    return battery.parking_stops(_tables(spark, data_dir).silver, read_table(spark, data_dir, "fleet_phev_ev"))
+
+
+def fuel_use_by_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel per kilometre by drivetrain and outside temperature."""
+    return fuel.fuel_use_by_temp(fuel.fuel_sessions(_pings(spark, data_dir)), _tables(spark, data_dir).vehicles)
+
+
+def quality_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality checks of every weekly file against the weeks before."""
+    return quality.quality_regressions(_tables(spark, data_dir).scorecard)
+
+
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each re-delivered weekly file changes, signal by signal."""
     return redelivery.redelivery_changes(read_table(spark, data_dir, "ping_lines"), _pings(spark, data_dir))
