@@ -1,8 +1,10 @@
 """Main text of web pages by rules for blocks, in two passes.
 
 A page is cut at its block-level tags. The first pass judges each block alone,
-by the density of stop words and of links and by its length. Blocks too short
-to judge take the label of the nearest decided neighbours in the second pass.
+by the density of stop words and of links and by its length. Blocks that are
+short, or partly links, take the label of the nearest decided neighbours in the
+second pass. Standing in an ``<article>`` or ``<main>`` counts as much as many
+stop words, since tables and code have few; lists of links are no text there either.
 Where a page's language has other stop words, length and links alone decide.
 Elements that never hold an article, such as menus and forms, are left out.
 """
@@ -55,7 +57,8 @@ _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\
 
 SHORT, LONG = 70, 200  # characters
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.3, 0.32
-MOST_LINKS = 0.2
+#: Share of letters within links above which the neighbours decide, and above which a block is no text.
+MOST_LINKS, ALL_LINKS = 0.2, 0.95
 #: Share of stop words in a page's longer blocks below which it is in another language.
 FOREIGN = 0.2
 #: Signs that say about as much as three letters.
@@ -64,11 +67,12 @@ _DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003f
 
 @dataclass
 class Block:
-    """One block of a page: its pieces of text and how many characters are links."""
+    """One block of a page: its pieces of text, those within links, and which share of its letters these hold."""
 
     article: bool
     pieces: list[str] = field(default_factory=list)
-    linked: int = 0
+    links: list[str] = field(default_factory=list)
+    linked: float = 0.0
     text: str = ""
 
 
@@ -85,6 +89,11 @@ def _holds_article(page: str, name: str, at: int) -> bool:
     return False
 
 
+def _letters(text: str) -> int:
+    """Letters and digits of a text."""
+    return sum(map(str.isalnum, text))
+
+
 def _blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order, without the parts around an article."""
     out: list[Block] = []
@@ -95,6 +104,8 @@ def _blocks(page: str) -> list[Block]:
     def close(article: bool) -> Block:
         block.text = " ".join(html.unescape("".join(block.pieces)).split())
         if block.text:
+            # Bars and dots between the links of a menu are no text beside them.
+            block.linked = _letters(html.unescape("".join(block.links))) / max(1, _letters(block.text)) if block.links else 0.0
             out.append(block)
         return Block(article)
 
@@ -104,7 +115,8 @@ def _blocks(page: str) -> list[Block]:
         left_out, article = stack[-1][1:] if stack else (False, False)
         if end > at and not left_out:
             block.pieces.append(page[at:end])
-            block.linked += (end - at) * (links > 0)
+            if links:
+                block.links.append(page[at:end])
         if not found:
             break
         at = found.end()
@@ -157,20 +169,18 @@ def _stop_words(text: str) -> tuple[int, int]:
 
 def _is_foreign(blocks: list[Block]) -> bool:
     """Whether the page is in a language that ``STOP_WORDS`` doesn't cover."""
-    counts = [_stop_words(b.text) for b in blocks if not b.article and b.linked <= MOST_LINKS * len(b.text) and _size(b.text) >= SHORT]
+    counts = [_stop_words(b.text) for b in blocks if not b.article and b.linked <= MOST_LINKS and _size(b.text) >= SHORT]
     return sum(n for n, _ in counts) < FOREIGN * sum(n for _, n in counts)
 
 
 def _first_label(block: Block, foreign: bool) -> bool | None:
     """Whether a block belongs to the main text, judged alone; None if that can't be told."""
-    if block.linked > MOST_LINKS * len(block.text):
+    if block.linked > ALL_LINKS:
         return False
-    if block.article:
-        return True
     size = _size(block.text)
-    if size < SHORT:
+    if block.linked > MOST_LINKS or size < SHORT:
         return None
-    if foreign:
+    if foreign or block.article:
         return True
     found, words = _stop_words(block.text)
     if found >= MANY_STOP_WORDS * words:
@@ -178,22 +188,30 @@ def _first_label(block: Block, foreign: bool) -> bool | None:
     return None if found >= FEW_STOP_WORDS * words else False
 
 
+def _final_labels(first: list[bool | None], article: list[bool]) -> list[bool]:
+    """Second pass: what the first left open follows the nearest decided block on either side.
+
+    Where the two differ, or a side has none, a block in an article is kept.
+    Elsewhere it needs a kept block on one side and no dropped one on the other.
+    """
+    after, following = None, []
+    for label in reversed(first):
+        after = label if label is not None else after
+        following.append(after)
+    before, final = None, []
+    for label, inside, after in zip(first, article, reversed(following)):
+        before = label if label is not None else before
+        sides = (before, after)
+        final.append(label if label is not None else sides != (False, False) if inside else True in sides and False not in sides)
+    return final
+
+
 def main_text(page: str) -> str:
     """The blocks of a page's main text, joined by line feeds; empty if there are none."""
     blocks = _blocks(page)
     foreign = _is_foreign(blocks)
-    first = [_first_label(b, foreign) for b in blocks]
-    after, later = None, []
-    for label in reversed(first):
-        after = label if label is not None else after
-        later.append(after)
-    before, kept = None, []
-    for block, label, after in zip(blocks, first, reversed(later)):
-        before = label if label is not None else before
-        # Between unlike neighbours, or with none at all, a block that can't be judged is left out.
-        if label or (label is None and before is not False and after is not False and (before or after)):
-            kept.append(block.text)
-    return "\n".join(kept)
+    final = _final_labels([_first_label(b, foreign) for b in blocks], [b.article for b in blocks])
+    return "\n".join(b.text for b, kept in zip(blocks, final) if kept)
 
 
 def extract_text(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
