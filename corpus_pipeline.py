@@ -28,26 +28,37 @@ def drop_bad_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return quality.keep_good(docs, read_table(spark, data_dir, "labels"), "doc_id", "text", "quality")
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, bool]:
+    """Each document as ``key`` and ``row``, a struct of all its columns, and whether the keys are its ids.
+
+    Where ids repeat or are null, rows get a key of their own, for which the
+    documents are stored once more. Columns of any name are so kept apart from
+    those that a stage adds.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    if docs.agg(F.count("*") == F.count_distinct("doc_id")).head()[0]:
+        return docs.select(F.col("doc_id").cast("long").alias("key"), row), True
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), row), "keyed-documents"), False
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies.
 
-    Ids may repeat or be null; rows are then told apart by a key of their own,
-    for which the documents are stored once more.
+    Rows are told apart by a key of their own where ids repeat or are null.
     """
-    if docs.agg(F.count("*") == F.count_distinct("doc_id")).head()[0]:
-        groups = stored(ngram_join.similar_groups(docs, "doc_id", "text", width=5, percent=80).select("doc_id", "component_id"), "near-groups")
-        copies = groups.where("doc_id != component_id").select("doc_id")
-        return docs.join(bounded_broadcast(copies, SENT_DECISIONS), "doc_id", "left_anti").select(*docs.columns)
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = ngram_join.similar_groups(rows, "_row", "text", width=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
-    groups = stored(groups, "near-groups")
-    # Members other than the one whose key names the group, and that one.
-    others = groups.where("_row != component_id")
-    members = others.unionByName(others.select(F.col("component_id").alias("_row"), "component_id").distinct())
-    members = members.join(rows.select("_row", "doc_id"), "_row")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("first"))
-    copies = stored(members.join(first, "component_id").where("_row != first").select("_row"), "near-copies")
-    return rows.join(bounded_broadcast(copies, SENT_DECISIONS), "_row", "left_anti").select(*docs.columns)
+    rows, by_id = _keyed(docs)
+    groups = ngram_join.similar_groups(rows.select("key", "row.text"), "key", "text", width=5, percent=80)
+    groups = stored(groups.select(F.col("doc_id").alias("key"), "component_id"), "near-groups")
+    others = groups.where("key != component_id")
+    if by_id:
+        copies = others.select("key")
+    else:
+        # Members other than the one whose key names the group, and that one.
+        members = others.unionByName(others.select(F.col("component_id").alias("key"), "component_id").distinct())
+        members = members.join(rows.select("key", "row.doc_id"), "key")
+        first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).getField("key").alias("first"))
+        copies = stored(members.join(first, "component_id").where("key != first").select("key"), "near-copies")
+    return rows.join(bounded_broadcast(copies, SENT_DECISIONS), "key", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,12 +73,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their shares of the mix."""
-    taken = mixing.mix(docs, "doc_id", "text", "source").where("doc_id is not null and size > 0")
-    times = taken.groupBy("doc_id").agg(F.max(F.expr("cast(taken div size as int)")).alias("_times")).where("_times != 1")
+    """Repeat or leave out documents so that the sources meet their shares of the mix; those without words stay."""
+    rows, _ = _keyed(docs)
+    taken = mixing.mix(rows.select("key", "row.text", "row.source"), "key", "text", "source").where("size > 0")
+    times = taken.select(F.col("doc_id").alias("key"), F.expr("cast(taken div size as int)").alias("times")).where("times != 1")
     times = bounded_broadcast(stored(times, "repeats"), SENT_DECISIONS)
-    rows = docs.join(times, "doc_id", "left").withColumn("_times", F.coalesce("_times", F.lit(1)))
-    return rows.withColumn("_copy", F.explode(F.expr("array_repeat(0, _times)"))).select(*docs.columns)
+    rows = rows.join(times, "key", "left")
+    return rows.select("row", F.explode(F.expr("array_repeat(0, coalesce(times, 1))"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
