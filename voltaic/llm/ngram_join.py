@@ -158,11 +158,21 @@ def _fragments(docs: DataFrame, width: int, order) -> DataFrame:
     return rows.dropDuplicates(["doc", "key", "fragment"])
 
 
+def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``rows`` of documents in ``pairs``, so that joins don't shuffle those of all others again.
+
+    Where too many documents are left to send their ids to all executors, all rows are returned.
+    """
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "ngram-ids")
+    return rows.join(F.broadcast(ids), "doc", "left_semi") if ids.count() <= PICKED_IDS else rows
+
+
 def _count_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add to ``pairs`` the size of the overlap, and for centres the rarest differences.
 
     Each fragment of a pair is one row, so a pair of long texts spreads over tasks.
     """
+    sets = _of_pairs(sets, pairs)
     left = sets.select(F.col("doc").alias("a"), F.col("key").alias("ka"), "fragment", F.col("grams").alias("left"))
     right = sets.select(F.col("doc").alias("b"), F.col("key").alias("kb"), "fragment", F.col("grams").alias("right"))
     cut = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
@@ -196,6 +206,8 @@ def _pairs_of(lists: DataFrame, percent: int) -> DataFrame:
 
 def _can_be_linked(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs with ``apart``, the differences that their sketches show, without those that show too many."""
+    pairs = stored(pairs, "ngram-candidates")
+    sketches = _of_pairs(sketches, pairs)
     left = sketches.select(F.col("doc").alias("a"), F.col("k1").alias("ka"), F.col("sketch").alias("left"))
     right = sketches.select(F.col("doc").alias("b"), F.col("k1").alias("kb"), F.col("sketch").alias("right"))
     apart = F.expr("aggregate(zip_with(left, right, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)")
@@ -286,7 +298,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, width: int = 5,
     # Documents with equal sets are one from here on, under their smallest id.
     filled = profiles.where("doc_id is not null and n > 0")
     sets = filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("rare").alias("rare"))
-    sketches = filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"))
+    sketches = stored(filled.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch")), "ngram-sketches")
     rows = sets.select(
         F.lit(WHOLE).cast("long").alias("context"), F.lit(0).cast("long").alias("context_key"), "doc", F.col("k1").alias("key"), "n",
         F.col("n").alias("size"), F.col("doc").alias("component"), F.posexplode("rare").alias("at", "gram"))
