@@ -119,3 +119,27 @@ def test_pairs_grow_with_the_documents_on_a_shared_template(spark, monkeypatch):
     got = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
     assert {r.doc_id: r.component_id for r in got} == {i: i % 4 for i in range(n)}
     assert sum(compared) <= 10 * n
+
+
+def test_candidates_grow_with_the_documents_in_a_group_of_near_copies(spark, monkeypatch):
+    """Pairs that share a rare n-gram are few even where all documents of a group do."""
+    tried = []
+    can_be_linked = ngram_join._can_be_linked
+    monkeypatch.setattr(ngram_join, "_can_be_linked", lambda pairs, *more: tried.append(pairs.count()) or can_be_linked(pairs, *more))
+
+    def candidates(n: int) -> int:
+        tried.clear()
+        words = [f"w{i}" for i in range(120)]
+        texts = [(i, " ".join([*words[:i], f"own{i}", *words[i + 1:]])) for i in range(n)]  # made up for this test
+        groups = ngram_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text", width=3, percent=80)
+        assert {r.component_id for r in groups.collect()} == {0}
+        return sum(tried)
+
+    assert candidates(90) < 3 * candidates(45)
+
+
+def test_only_shared_ngrams_are_looked_at_again(spark):
+    sets = spark.createDataFrame([(5, [1, 2, 3]), (1 << 40, [2, 9]), (7, [2, 3, 8]), (8, [4])], "row long, rare array<long>")
+    found = ngram_join._shared_ngrams(sets, 64).collect()
+    assert sorted((r.row, r.at, r.listed) for r in found) == [(5, 1, 3), (5, 2, 2), (7, 0, 3), (7, 1, 2), (1 << 40, 0, 3)]
+    assert len({(r.gram, r.centre) for r in found}) == 2
