@@ -1,6 +1,7 @@
 """Plan shape: no Python evaluation, few passes over the pings, pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltaic.plans.fleet import FleetTables
 
@@ -51,3 +52,21 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     t = FleetTables.from_dir(spark, sf_dir)
     plan = _plan(t.bronze.groupBy("source_file").count())
     assert "ReadSchema: struct<source_file:string>" in plan
+
+
+def test_tables_written_one_by_one_read_the_pings_once(spark, sf_dir):
+    """Every table from ``kept()`` starts from stored sessions and checks."""
+    plain = FleetTables.from_dir(spark, sf_dir)
+    kept = plain.kept()
+    for name in ("fact", "by_temp", "hvac", "by_drivetrain", "validation", "scorecard"):
+        assert not [f for f in getattr(kept, name).inputFiles() if "pings" in f], name
+    assert sorted(kept.by_temp.collect()) == sorted(plain.by_temp.collect())
+
+
+def test_silver_of_a_session_needs_only_its_trip(spark, sf_dir):
+    tables = FleetTables.from_dir(spark, sf_dir)
+    picked = tables.summary.where("session_key is not null").orderBy(F.desc("n_pings")).limit(1).select("session_key").localCheckpoint()
+    of_session = lambda silver: sorted(silver.join(picked, "session_key", "left_semi").select("load_seq", "session_key", "dt_ms").collect(), key=str)
+    found = tables.silver_of(picked)
+    assert found.select("veh_id", "trip").distinct().count() == 1
+    assert of_session(found) == of_session(tables.silver)
