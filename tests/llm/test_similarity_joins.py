@@ -143,3 +143,21 @@ def test_only_shared_ngrams_are_looked_at_again(spark):
     found = ngram_join._shared_ngrams(sets, 64).collect()
     assert sorted((r.row, r.at, r.listed) for r in found) == [(5, 1, 3), (5, 2, 2), (7, 0, 3), (7, 1, 2), (1 << 40, 0, 3)]
     assert len({(r.gram, r.centre) for r in found}) == 2
+
+
+def test_sketches_rule_out_long_sets_and_keep_linked_ones_of_other_sizes(spark):
+    grams = np.random.default_rng(3).integers(0, 1 << 62, 20_000)
+    sets = {1: grams[:6500], 2: grams[3000:9500], 3: grams[10_000:11_000], 4: grams[10_000:11_060]}
+    assert len(ngram_join._sketch(sets[3])) < len(ngram_join._sketch(sets[4]))
+    sketches = spark.createDataFrame([(i, 0, ngram_join._sketch(x).tolist()) for i, x in sets.items()], "doc long, key long, sketch array<long>")
+    pairs = [(a, 0, len(sets[a]), b, 0, len(sets[b])) for a, b in ((1, 2), (3, 4), (4, 3))]
+    pairs = spark.createDataFrame(pairs, "a long, ka long, na long, b long, kb long, nb long")
+    left = ngram_join._can_be_linked(pairs, sketches, 80).collect()
+    assert sorted((r.a, r.b) for r in left) == [(3, 4), (4, 3)] and all(50 <= r.apart <= 60 for r in left)
+
+
+def test_texts_in_question_are_not_shuffled_to_find_repeated_ones(spark):
+    rows = [(row, doc, 5, part, [row]) for row, doc in ((1, 7), (2, 7), (3, 8)) for part in range(2)]
+    fragments = spark.createDataFrame(rows, "row long, doc long, key long, fragment int, grams array<long>")
+    once = ngram_join._once(fragments)
+    assert sorted((r.row, r.fragment) for r in once.collect()) == [(1, 0), (1, 1), (3, 0), (3, 1)]
