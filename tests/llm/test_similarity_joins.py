@@ -161,3 +161,27 @@ def test_texts_in_question_are_not_shuffled_to_find_repeated_ones(spark):
     fragments = spark.createDataFrame(rows, "row long, doc long, key long, fragment int, grams array<long>")
     once = ngram_join._once(fragments)
     assert sorted((r.row, r.fragment) for r in once.collect()) == [(1, 0), (1, 1), (3, 0), (3, 1)]
+
+
+def test_no_step_of_the_search_is_one_large_plan(spark, monkeypatch):
+    """All shuffles of a plan may run at once, and Spark's driver keeps track of each of their tasks."""
+    shuffles = {}
+
+    def stored(df, name, store=ngram_join.stored):
+        shuffles[name] = max(shuffles.get(name, 0), df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return store(df, name)
+
+    for module in (ngram_join, components):
+        monkeypatch.setattr(module, "stored", stored)
+    monkeypatch.setattr(ngram_join, "SHORT_LIST", 4)
+    rng = np.random.default_rng(4)
+    texts = []
+    for _ in range(3):
+        page = np.array([f"w{i}" for i in rng.integers(0, 3000, 80)])
+        for _ in range(14):
+            copy = page.copy()
+            copy[rng.choice(80, rng.integers(0, 6), replace=False)] = "other"
+            texts.append((len(texts), " ".join(copy)))
+    ngram_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text", width=3, percent=80)
+    assert "ngram-lists" in shuffles and "ngram-overlaps" in shuffles
+    assert max(shuffles.values()) <= 8, shuffles
