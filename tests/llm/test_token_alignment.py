@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -85,3 +86,38 @@ def test_fragments_join_in_any_order():
     assert any(len(p.a_cuts) == 0 or p.a_cuts[-1] < len(p.a) for p in parts)
     for joined in (join(parts), join([join(parts[:4]), join(parts[4:])]), join([parts[0], join([join(parts[1:3]), join(parts[3:])])])):
         assert joined.packed() == whole.packed()
+
+
+@pytest.fixture
+def aligner():
+    return token_alignment.Aligner(vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def test_words_are_encoded_once_whatever_follows_them(aligner):
+    """Signs after a word don't make it a new one to encode."""
+    class Counted:
+        read = 0
+
+        def encode(self, text):
+            Counted.read += len(text)
+            return pieces.encode(text)
+
+        def __getattr__(self, name):
+            return getattr(pieces, name)
+
+    pieces, aligner.pieces = aligner.pieces, Counted()
+    words = ["".join(w) for w in np.random.default_rng(5).choice(list("abcdefgh"), (500, 12))]
+    text = " ".join(w + end for end in ("", ",", ".", "!", ");", ":") for w in words)
+    found, good = aligner.align(pa.array([text]))
+    assert good.all() and found.a.flat.tolist() == aligner.tokenizer.encode(" " + text, add_special_tokens=False).ids
+    assert Counted.read < 2 * sum(map(len, words))
+
+
+@pytest.mark.parametrize("letters_apart", [True, False])
+def test_forgotten_words_are_learned_again(aligner, monkeypatch, letters_apart):
+    """Words of several batches stay known when others are forgotten, with vocabularies of either kind."""
+    monkeypatch.setattr(token_alignment, "KEPT_WORDS", 20)
+    aligner.letters_apart &= letters_apart
+    texts = [f"the end, it's {t}" for t in TEXTS if t] * 2
+    got = [aligner.summarize(pa.array([t])) for t in texts]
+    assert [(*(c[0].as_py() for c in columns[:4]), columns[4][0].as_py()) for columns in got] == [(*r[:4], r[6]) for r in brute(texts)]
